@@ -53,9 +53,13 @@ def chat_history(chat_messages: DataFrame) -> DataFrame:
 
 
 def history_messages(chat_messages: DataFrame) -> DataFrame:
-    """History message keys with their ts, without the load bookkeeping."""
+    """History message keys with their ts, without the load bookkeeping.
+
+    One row per key even when exports disagree on ts for the same header
+    text (a null in one export): the latest non-null value wins.
+    """
     rows = chat_messages.select(*MESSAGE_KEY, "export_id", "seq", "ts")
-    return number_occurrences(rows).select(*HISTORY_KEY, "ts").distinct()
+    return number_occurrences(rows).groupBy(*HISTORY_KEY).agg(F.max("ts").alias("ts"))
 
 
 def chat_history_stats(history: DataFrame, chat_messages: DataFrame) -> DataFrame:

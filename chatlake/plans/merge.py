@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions.headers import header_ts
 from chatlake.operators import history as H
 from chatlake.operators import parse as PA
 from chatlake.plans import storage as ST
@@ -41,16 +42,22 @@ def upload_delta(chat_messages: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def create_history_table(chat_messages: DataFrame, path: str) -> None:
-    """Store the history of `chat_messages` at `path`, partitioned by month."""
-    history = H.history_messages(chat_messages).withColumn("in_history", F.lit(True))
+    """Store the history of `chat_messages` at `path`, partitioned by month.
+
+    ts is read again from ts_raw, so equal keys always carry equal ts and
+    land in the same month partition whichever source they came from.
+    """
+    history = H.history_messages(chat_messages).select(
+        *H.HISTORY_KEY, header_ts(F.col("ts_raw")).alias("ts"), F.lit(True).alias("in_history")
+    )
     ST.with_month(history).write.mode("overwrite").partitionBy(ST.MONTH).parquet(path)
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
     """Append the history keys of `uploads` (parsed exports) that `path` lacks.
 
-    Only the month partitions the uploads touch are read (equal ts_raw means
-    equal ts, hence equal month). Returns the number of rows added.
+    Only the month partitions the uploads touch are read: ts is the day-first
+    reading of ts_raw on both sides, so a key always lives in one month. Returns the number of rows added.
     """
     keys = ST.with_month(uploads.select(*H.HISTORY_KEY, "ts").distinct())
     months = ST.months_of(keys)
