@@ -460,6 +460,22 @@ CLOUD_TERMS_SQL = _cloud_terms("export_id")
 CLOUD_TERMS_BY_SENDER_SQL = _cloud_terms("export_id, sender")
 
 
+# ---- streams: the result after every row has arrived ------------------------
+
+STREAM_DAILY_ACTIVE_SENDERS_LATE_SQL = """
+WITH loads AS (SELECT loaded_at, max(ts) AS load_max FROM chat_messages GROUP BY loaded_at),
+     marks AS (SELECT loaded_at,
+                      max(load_max) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                        - INTERVAL 30 DAY AS watermark
+               FROM loads),
+     kept AS (SELECT DISTINCT m.chat_id, CAST(m.ts AS DATE) AS only_date, m.export_id, m.seq, m.sender
+              FROM chat_messages m JOIN marks USING (loaded_at)
+              WHERE m.ts IS NOT NULL AND (marks.watermark IS NULL OR m.ts >= marks.watermark))
+SELECT chat_id, only_date, count(DISTINCT (export_id, seq)) AS messages,
+       count(DISTINCT sender) FILTER (WHERE sender <> 'group_notification') AS senders
+FROM kept GROUP BY chat_id, only_date
+"""
+
 # Query name -> reference SQL, for the tests.
 BY_QUERY = {
     "calendar_features": CALENDAR_FEATURES_SQL,
@@ -514,4 +530,11 @@ BY_QUERY = {
     "merge_exports_into_history": MERGE_EXPORTS_INTO_HISTORY_SQL,
     "cloud_terms": CLOUD_TERMS_SQL,
     "cloud_terms_by_sender": CLOUD_TERMS_BY_SENDER_SQL,
+    "stream_chat_stats": CHAT_STATS_SQL,
+    "stream_monthly_timeline": MONTHLY_TIMELINE_SQL,
+    "stream_emoji_counts": EMOJI_COUNTS_SQL,
+    "stream_top_senders": TOP_SENDERS_SQL,
+    "stream_daily_active_senders_late": STREAM_DAILY_ACTIVE_SENDERS_LATE_SQL,
+    "stream_ingest_exports": INGEST_EXPORTS_SQL,
+    "stream_merge_history": MERGE_EXPORTS_INTO_HISTORY_SQL,
 }
