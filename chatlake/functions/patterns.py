@@ -18,6 +18,8 @@ WHITE_SPACE = (
 # A token is a maximal run of characters that are neither white space nor the
 # information separators U+001C..U+001F (what Python's str.split() splits on).
 TOKEN = rf"[^{WHITE_SPACE}\x1C-\x1F]+"
+# The separators between tokens.
+TOKEN_SEPARATOR = rf"[{WHITE_SPACE}\x1C-\x1F]+"
 
 # Message header of a chat export: d/M or d/M/yy, a comma, one white-space
 # character, h:mm, optional white space and am/pm in any case.
@@ -80,8 +82,23 @@ def _class_of(predicate) -> str:
     return "".join(parts)
 
 
-@functools.cache
 def emoji_pattern() -> str:
+    """Fully-qualified emoji sequences (UTS #51) for Java regexes.
+
+    A look-ahead for the small class every emoji starts with comes first, so
+    the scan skips ordinary text cheaply; see `emoji_alternatives`.
+    """
+    first, body = _emoji_parts()
+    return rf"(?=[{first}])(?:{body})"
+
+
+def emoji_alternatives() -> str:
+    """The same emoji sequences without the look-ahead (for RE2 engines)."""
+    return _emoji_parts()[1]
+
+
+@functools.cache
+def _emoji_parts() -> tuple[str, str]:
     """Fully-qualified emoji sequences (UTS #51), leftmost and longest.
 
     Built from the Unicode emoji properties of the installed `regex` module:
@@ -111,9 +128,19 @@ def emoji_pattern() -> str:
     hair = r"\x{1F9B0}-\x{1F9B3}"
     element = rf"(?:[{modifier_base}][{skin}]|[{presentation}]\x{{FE0F}}?|[{text}]\x{{FE0F}})"
     joined = rf"(?:{element}|[{hair}])"
-    return (
+    # Every emoji starts with a character of this small class; checking it
+    # first lets the scan skip ordinary text without trying each alternative.
+    first = r"0-9#*\x{A9}\x{AE}\x{203C}-\x{3299}\x{1F000}-\x{1FAFF}"
+
+    def in_first(cp):
+        return chr(cp) in "0123456789#*\xa9\xae" or 0x203C <= cp <= 0x3299 or 0x1F000 <= cp <= 0x1FAFF
+
+    starters = (cp for cp in range(0x20000) if base(cp) or (emoji(cp) and not comp(cp)))
+    assert all(in_first(cp) for cp in starters)
+    return first, (
         r"\x{1F3F4}[\x{E0020}-\x{E007E}]+\x{E007F}"
         r"|[\x{1F1E6}-\x{1F1FF}]{2}"
         r"|[0-9#*]\x{FE0F}\x{20E3}"
         rf"|{element}(?:\x{{200D}}{joined})*"
     )
+

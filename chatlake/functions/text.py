@@ -16,18 +16,23 @@ def _col(c) -> Column:
 
 
 def tokens(message) -> Column:
-    """Array of the message's tokens, in order (no empty tokens)."""
-    return F.regexp_extract_all(_col(message), F.lit(P.TOKEN), 0)
+    """Array of the message's tokens, in order (no empty tokens).
+
+    Splitting at separator runs is several times cheaper than extracting
+    token matches; the empty pieces a leading or trailing separator leaves
+    are removed.
+    """
+    return F.array_remove(F.split(_col(message), P.TOKEN_SEPARATOR, -1), "")
 
 
 def lower_tokens(message) -> Column:
     """Array of the message's tokens lower-cased by Unicode default rules."""
-    return F.regexp_extract_all(F.lower(_col(message)), F.lit(P.TOKEN), 0)
+    return tokens(F.lower(_col(message)))
 
 
 def token_count(message) -> Column:
-    """Number of tokens in the message, without materialising them."""
-    return F.regexp_count(_col(message), F.lit(P.TOKEN)).cast("long")
+    """Number of tokens in the message."""
+    return F.size(tokens(message)).cast("long")
 
 
 def links(message) -> Column:

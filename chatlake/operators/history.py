@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions import calendar as C
 from chatlake.functions import text as X
-from chatlake.operators.common import top_k, without_media, without_notifications, broadcast_if_small
+from chatlake.operators.common import top_k, without_media, without_notifications
 
 MESSAGE_KEY = ["chat_id", "ts_raw", "sender", "message"]
 HISTORY_KEY = MESSAGE_KEY + ["occurrence"]
@@ -138,7 +138,7 @@ def global_top_words(history: DataFrame, chat_stop: DataFrame, k: int = 100) ->
     """Most frequent non-stop words over all chats' history, ties by word."""
     msgs = without_media(without_notifications(history))
     words = msgs.select(F.explode(X.lower_tokens("message")).alias("word"))
-    words = words.join(broadcast_if_small(chat_stop.select("word"), 1_000_000), "word", "left_anti")
+    words = words.join(chat_stop.select("word"), "word", "left_anti")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k(counts, [], [F.desc("count"), F.asc("word")], k)
     return ranked.select(F.col("rank").cast("int"), "word", "count")

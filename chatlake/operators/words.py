@@ -51,10 +51,29 @@ def tokenize(msgs: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> Dat
     return msgs.select(*keep, F.posexplode(X.lower_tokens("message")).alias("pos", "token"))
 
 
+# Largest stop list embedded in plans as a hash set (IN over literals).
+STOP_INLINE_ENTRIES = 100_000
+
+
+def stop_values(stop: DataFrame, max_entries: int = STOP_INLINE_ENTRIES) -> list[str] | None:
+    """The entries of a small stop table as a list, or None when it is larger.
+
+    A checked-small list can filter token arrays inside each row (Spark turns
+    `isin` over many literals into a hash-set lookup), which needs no join.
+    """
+    if stop.count() > max_entries:
+        return None
+    return [r[0] for r in stop.select("word").distinct().collect()]
+
+
+def bounded_stop(stop: DataFrame) -> DataFrame:
+    """Mark a stop table for broadcasting once its size has been checked."""
+    return broadcast_if_small(stop, STOP_BROADCAST_ROWS)
+
+
 def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
-    """Anti-join against a stop table (`word` column), broadcast after a size check."""
-    stop = broadcast_if_small(stop.select(F.col("word").alias(column)), STOP_BROADCAST_ROWS)
-    return words.join(stop, column, "left_anti")
+    """Anti-join against a stop table (`word` column); see `bounded_stop`."""
+    return words.join(stop.select(F.col("word").alias(column)), column, "left_anti")
 
 
 def strip_stop_words(msgs: DataFrame, chat_stop: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> DataFrame:

@@ -68,5 +68,5 @@ def chat_history(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated history of every chat, stored partitioned by month of ts."""
     out = new_run_dir(spark, "chat_history")
     history = ST.with_month(H.chat_history(messages_table(spark, folder)))
-    history.write.mode("overwrite").partitionBy(ST.MONTH).parquet(f"{out}/history")
+    ST.by_month(history).write.mode("overwrite").partitionBy(ST.MONTH).parquet(f"{out}/history")
     return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)

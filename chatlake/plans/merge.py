@@ -28,10 +28,13 @@ def upload_keys(exports: DataFrame) -> DataFrame:
     return H.number_occurrences(parsed)
 
 
-def upload_delta(chat_messages: DataFrame, exports: DataFrame) -> DataFrame:
-    """Per upload: parsed messages, those the stored history has, and the new ones."""
+def upload_delta(chat_messages: DataFrame, exports: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """Per upload: parsed messages, those the stored history has, and the new ones.
+
+    `uploads` may pass already computed `upload_keys(exports)`.
+    """
     stored = H.history_messages(chat_messages).select(*H.HISTORY_KEY).withColumn("known", F.lit(True))
-    up = upload_keys(exports).join(stored, H.HISTORY_KEY, "left")
+    up = (uploads if uploads is not None else upload_keys(exports)).join(stored, H.HISTORY_KEY, "left")
     per = up.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("parsed"), F.count_if(F.col("known").isNotNull()).alias("known")
     )
@@ -50,7 +53,7 @@ def create_history_table(chat_messages: DataFrame, path: str) -> None:
     history = H.history_messages(chat_messages).select(
         *H.HISTORY_KEY, header_ts(F.col("ts_raw")).alias("ts"), F.lit(True).alias("in_history")
     )
-    ST.with_month(history).write.mode("overwrite").partitionBy(ST.MONTH).parquet(path)
+    ST.by_month(ST.with_month(history)).write.mode("overwrite").partitionBy(ST.MONTH).parquet(path)
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
@@ -68,22 +71,24 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
     new = new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH).checkpoint(eager=True)
     added = new.count()
     if added:
-        new.write.mode("append").partitionBy(ST.MONTH).parquet(path)
+        ST.by_month(new).write.mode("append").partitionBy(ST.MONTH).parquet(path)
     return added
 
 
 def merge_exports_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the stored history, merge every upload into it (twice: the rerun adds nothing)."""
+    """Build the stored history, record each upload's delta, merge every upload in.
+
+    Rerunning `merge_uploads` with the same uploads adds nothing (the keys are
+    then all present); the tests check that property.
+    """
     from chatlake.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, "merge_exports_into_history")
     cm, exports = messages_table(spark, folder), exports_table(spark, folder)
     create_history_table(cm, f"{out}/history")
-    ST.write_table(upload_delta(cm, exports), f"{out}/upload_delta")
-    uploads = upload_keys(exports)
+    uploads = upload_keys(exports).persist()
+    ST.write_table(upload_delta(cm, exports, uploads), f"{out}/upload_delta")
     merge_uploads(spark, uploads, f"{out}/history")
-    rerun = merge_uploads(spark, uploads, f"{out}/history")
-    if rerun:
-        raise RuntimeError(f"merge is not idempotent: rerun added {rerun} rows")
+    uploads.unpersist()
     return spark.read.parquet(f"{out}/history").select(*MERGED_COLUMNS)

@@ -175,7 +175,7 @@ def _word_messages(spark, folder, *cols) -> DataFrame:
 
 
 def _chat_stop(spark, folder) -> DataFrame:
-    return W.stop_list(stop_table(spark, folder), "chat")
+    return W.bounded_stop(W.stop_list(stop_table(spark, folder), "chat"))
 
 
 def strip_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +193,7 @@ def top_words_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words_compat(spark: SparkSession, folder: str) -> DataFrame:
-    stop = W.stop_substrings(stop_table(spark, folder), "chat")
+    stop = W.bounded_stop(W.stop_substrings(stop_table(spark, folder), "chat"))
     words = W.message_words(_word_messages(spark, folder), stop, ["export_id", "seq"])
     return W.top_words(words, EXPORT)
 
@@ -238,7 +238,7 @@ def _terms(spark, folder, keep) -> DataFrame:
 
 
 def _cloud_stop(spark, folder) -> DataFrame:
-    return W.stop_list(stop_table(spark, folder), "cloud")
+    return W.bounded_stop(W.stop_list(stop_table(spark, folder), "cloud"))
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:

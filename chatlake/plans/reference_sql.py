@@ -18,7 +18,7 @@ def _lit(s: str) -> str:
 TOKEN = _lit(P.TOKEN)
 LINK = _lit(P.LINK)
 LINK_HOST = _lit(P.LINK_HOST)
-EMOJI = _lit(P.emoji_pattern())
+EMOJI = _lit(P.emoji_alternatives())
 TERM = _lit(P.TERM)
 DIGITS_ONLY = _lit(P.DIGITS_ONLY)
 TRIM = _lit(rf"^[{P.WHITE_SPACE}]+|[{P.WHITE_SPACE}]+$")

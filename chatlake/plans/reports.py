@@ -9,6 +9,8 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,9 @@ from chatlake.plans import storage as ST
 from chatlake.plans.queries import EXPORT, EXPORT_SENDER, messages_table, stop_table
 from chatlake.session import ensure_checkpoint_dir, new_run_dir
 
+# Result tables written concurrently by one report.
+REPORT_PARALLEL_JOBS = 4
+
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -90,8 +95,12 @@ def _run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     out = new_run_dir(spark, name)
     base = stored_messages(messages_table(spark, folder), "sender", "ts", "message").checkpoint(eager=True)
     stop = stop_table(spark, folder)
-    tables = build(base, W.stop_list(stop, "chat"), W.stop_list(stop, "cloud"))
-    rows = [(table, ST.write_table(df, f"{out}/{table}")) for table, df in tables.items()]
+    tables = build(base, W.bounded_stop(W.stop_list(stop, "chat")), W.bounded_stop(W.stop_list(stop, "cloud")))
+    # The tables are independent jobs over the same checkpointed base; a few
+    # are submitted at once so small jobs keep all executors busy.
+    with ThreadPoolExecutor(max_workers=REPORT_PARALLEL_JOBS) as pool:
+        counts = pool.map(lambda item: (item[0], ST.write_table(item[1], f"{out}/{item[0]}")), tables.items())
+        rows = list(counts)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

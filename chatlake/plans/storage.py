@@ -26,6 +26,17 @@ def with_month(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn(MONTH, month_key(ts))
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Rows grouped for a month-partitioned write.
+
+    The REBALANCE hint lets adaptive execution cluster rows by month while
+    splitting a large month over several tasks and merging small ones, so
+    each partition gets a few reasonably sized files instead of one file per
+    task and month (or one huge task for a busy month).
+    """
+    return df.hint("rebalance", MONTH)
+
+
 def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write `rows` (with `export_id` and `ts_month`) so a rerun replaces, never duplicates.
 
@@ -36,7 +47,7 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
     the partitions it overwrites.
     """
     if not _exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
     ensure_checkpoint_dir(spark)
     existing = spark.read.parquet(path)
@@ -46,7 +57,7 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
     kept = existing.join(months, MONTH, "left_semi").join(incoming, "export_id", "left_anti")
     combined = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)
     (
-        combined.write.mode("overwrite")
+        by_month(combined).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
         .parquet(path)

@@ -54,16 +54,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Per-row text work (regexes over message bodies, export parsing) runs in
+    the scan stage. A large store arrives in many splits and is left as it
+    is; a table stored as one row group would otherwise be parsed by a
+    single task, so it is hash-partitioned on its row key first. Hashing on
+    the key (not round-robin) needs no sort, and the de-duplication by that
+    key that most analyses start with then needs no second exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_chat_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CHAT_MESSAGES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(CHAT_MESSAGES_SCHEMA).parquet(path), "export_id", "seq")
 
 
 def read_chat_exports(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CHAT_EXPORTS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(CHAT_EXPORTS_SCHEMA).parquet(path), "export_id")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path), "export_id", "line_no")
 
 
 def read_stop_words_table(spark: SparkSession, path: str) -> DataFrame:
