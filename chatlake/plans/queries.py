@@ -22,6 +22,7 @@ from chatlake.operators import parse as PA
 from chatlake.operators import stats as S
 from chatlake.operators import words as W
 from chatlake.operators.common import stored_messages, without_media, without_notifications
+from chatlake.session import ensure_checkpoint_dir
 from chatlake.sources import (
     read_chat_exports,
     read_chat_messages,
@@ -241,25 +242,36 @@ def _cloud_stop(spark, folder) -> DataFrame:
     return W.bounded_stop(W.stop_list(stop_table(spark, folder), "cloud"))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several later joins read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _cloud(spark, folder, keep, by):
+    """(unigrams, collocations) of the word clouds, from one checkpointed pair table."""
+    pairs = _checkpointed(CL.term_pairs(_terms(spark, folder, keep), by))
+    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, keep=_checkpointed)
+
+
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.cloud_terms(_terms(spark, folder, ["export_id", "seq"]), _cloud_stop(spark, folder), EXPORT)
+    pairs = CL.term_pairs(_terms(spark, folder, ["export_id", "seq"]), EXPORT)
+    return CL.cloud_terms(pairs, _cloud_stop(spark, folder), EXPORT)
 
 
 def cloud_terms_by_sender(spark: SparkSession, folder: str) -> DataFrame:
-    terms = _terms(spark, folder, ["export_id", "sender", "seq"])
-    return CL.cloud_terms(terms, _cloud_stop(spark, folder), EXPORT_SENDER)
+    pairs = CL.term_pairs(_terms(spark, folder, ["export_id", "sender", "seq"]), EXPORT_SENDER)
+    return CL.cloud_terms(pairs, _cloud_stop(spark, folder), EXPORT_SENDER)
 
 
 def cloud_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    terms = _terms(spark, folder, ["export_id", "seq"])
-    out = CL.cloud_collocations(terms, _cloud_stop(spark, folder), EXPORT)
-    return out.select("export_id", "term", "count", "score")
+    _, colloc = _cloud(spark, folder, ["export_id", "seq"], EXPORT)
+    return colloc.select("export_id", "term", "count", "score")
 
 
 def cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
-    terms = _terms(spark, folder, ["export_id", "seq"])
-    stop = _cloud_stop(spark, folder)
-    return CL.cloud_weights(CL.cloud_terms(terms, stop, EXPORT), CL.cloud_collocations(terms, stop, EXPORT), EXPORT)
+    uni, colloc = _cloud(spark, folder, ["export_id", "seq"], EXPORT)
+    return CL.cloud_weights(uni, colloc, EXPORT)
 
 
 # ---- de-duplicated history -----------------------------------------------

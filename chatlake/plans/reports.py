@@ -32,6 +32,10 @@ REPORT_PARALLEL_JOBS = 4
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def _metrics(base: DataFrame, *keep) -> DataFrame:
     return base.select(
         "export_id", "seq", *keep,
@@ -47,6 +51,8 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
     words = W.message_words(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
     terms = CL.term_stream(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
+    pairs = _checkpointed(CL.term_pairs(terms, EXPORT))
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT, keep=_checkpointed)
     return {
         "chat_stats": S.chat_stats(_metrics(base), EXPORT),
         "monthly_timeline": A.monthly_timeline(base, EXPORT),
@@ -59,9 +65,7 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
         "top_words": W.top_words(words, EXPORT),
         "emoji_counts": emoji,
         "top_emoji_share": E.top_emoji_share(emoji, EXPORT),
-        "cloud_weights": CL.cloud_weights(
-            CL.cloud_terms(terms, cloud_stop, EXPORT), CL.cloud_collocations(terms, cloud_stop, EXPORT), EXPORT
-        ),
+        "cloud_weights": CL.cloud_weights(unigrams, colloc, EXPORT),
     }
 
 
@@ -72,6 +76,8 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame)
     words = W.message_words(without_media(people), chat_stop, keep)
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
     terms = CL.term_stream(without_media(people), chat_stop, keep)
+    pairs = _checkpointed(CL.term_pairs(terms, EXPORT_SENDER))
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER, keep=_checkpointed)
     return {
         "chat_stats_by_sender": S.chat_stats(_metrics(people, "sender"), EXPORT_SENDER),
         "monthly_timeline_by_sender": A.monthly_timeline(people, EXPORT_SENDER),
@@ -82,11 +88,7 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame)
         "top_words_by_sender": W.top_words(words, EXPORT_SENDER),
         "emoji_counts_by_sender": emoji,
         "top_emoji_share_by_sender": E.top_emoji_share(emoji, EXPORT_SENDER),
-        "cloud_weights_by_sender": CL.cloud_weights(
-            CL.cloud_terms(terms, cloud_stop, EXPORT_SENDER),
-            CL.cloud_collocations(terms, cloud_stop, EXPORT_SENDER),
-            EXPORT_SENDER,
-        ),
+        "cloud_weights_by_sender": CL.cloud_weights(unigrams, colloc, EXPORT_SENDER),
     }
 
 
