@@ -22,6 +22,15 @@ def stored_messages(chat_messages: DataFrame, *cols) -> DataFrame:
     return chat_messages.select("export_id", "seq", *cols).distinct()
 
 
+def filter_sender(df: DataFrame, sender: str | None) -> DataFrame:
+    """Messages of one sender (exact, case-sensitive match); None keeps everyone.
+
+    Analyses of every sender at once group by `sender` instead, which needs
+    one pass for all senders rather than one per sender.
+    """
+    return df if sender is None else df.where(F.col("sender") == F.lit(sender))
+
+
 def without_notifications(df: DataFrame, sender: str = "sender") -> DataFrame:
     return df.where(F.col(sender) != F.lit(NOTIFICATION))
 

@@ -71,7 +71,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def parse_exports_compat(exports: DataFrame) -> DataFrame:
-    """Parse exactly as the original dashboard did, quirks included.
+    """Parse the way the legacy single-export parser did, quirks included, to match legacy figures.
 
     Headers match anywhere (also a date quoted inside a message); bodies keep
     the leading ' - ' and their line ends; the sender is the text before the

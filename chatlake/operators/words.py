@@ -79,10 +79,15 @@ def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") ->
 def strip_stop_words(msgs: DataFrame, chat_stop: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> DataFrame:
     """Rewrite each message as its remaining lower-case tokens joined by spaces.
 
-    Done per message with array functions and a broadcast stop array would
-    need a driver-side list; instead tokens are exploded, anti-joined and
-    re-assembled in position order per message (a bounded group).
+    With a small (checked) stop list the token array is filtered inside each
+    row, so no shuffle is needed. A larger list is anti-joined with the
+    exploded tokens, which are then re-assembled in position order per
+    message (a group is one message).
     """
+    values = stop_values(chat_stop)
+    if values is not None:
+        kept = F.filter(X.lower_tokens("message"), lambda t: ~t.isin(values))
+        return msgs.select(*keep, F.array_join(kept, " ").alias("cleaned"))
     toks = tokenize(msgs, keep)
     kept = drop_stop_words(toks.withColumnRenamed("token", "word"), chat_stop)
     cleaned = kept.groupBy(*keep).agg(

@@ -28,12 +28,17 @@ def upload_keys(exports: DataFrame) -> DataFrame:
     return H.number_occurrences(parsed)
 
 
-def upload_delta(chat_messages: DataFrame, exports: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+def upload_delta(
+    chat_messages: DataFrame, exports: DataFrame, uploads: DataFrame | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """Per upload: parsed messages, those the stored history has, and the new ones.
 
-    `uploads` may pass already computed `upload_keys(exports)`.
+    `uploads` may pass already computed `upload_keys(exports)` and `history`
+    an already stored history of `chat_messages` (with the history key).
     """
-    stored = H.history_messages(chat_messages).select(*H.HISTORY_KEY).withColumn("known", F.lit(True))
+    if history is None:
+        history = H.history_messages(chat_messages)
+    stored = history.select(*H.HISTORY_KEY).withColumn("known", F.lit(True))
     up = (uploads if uploads is not None else upload_keys(exports)).join(stored, H.HISTORY_KEY, "left")
     per = up.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("parsed"), F.count_if(F.col("known").isNotNull()).alias("known")
@@ -68,7 +73,7 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
         return 0
     stored = ST.read_months(spark, path, months).select(ST.MONTH, *H.HISTORY_KEY)
     new = keys.join(stored, [ST.MONTH, *H.HISTORY_KEY], "left_anti").withColumn("in_history", F.lit(False))
-    new = new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH).checkpoint(eager=True)
+    new = ST.table_stager(spark, "merge")(new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH))
     added = new.count()
     if added:
         ST.by_month(new).write.mode("append").partitionBy(ST.MONTH).parquet(path)
@@ -81,14 +86,12 @@ def merge_exports_into_history(spark: SparkSession, folder: str) -> DataFrame:
     Rerunning `merge_uploads` with the same uploads adds nothing (the keys are
     then all present); the tests check that property.
     """
-    from chatlake.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, "merge_exports_into_history")
     cm, exports = messages_table(spark, folder), exports_table(spark, folder)
     create_history_table(cm, f"{out}/history")
     uploads = upload_keys(exports).persist()
-    ST.write_table(upload_delta(cm, exports, uploads), f"{out}/upload_delta")
+    stored = spark.read.parquet(f"{out}/history")
+    ST.write_table(upload_delta(cm, exports, uploads, stored), f"{out}/upload_delta")
     merge_uploads(spark, uploads, f"{out}/history")
     uploads.unpersist()
     return spark.read.parquet(f"{out}/history").select(*MERGED_COLUMNS)

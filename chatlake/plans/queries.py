@@ -22,7 +22,7 @@ from chatlake.operators import parse as PA
 from chatlake.operators import stats as S
 from chatlake.operators import words as W
 from chatlake.operators.common import stored_messages, without_media, without_notifications
-from chatlake.session import ensure_checkpoint_dir
+from chatlake.plans.storage import table_stager
 from chatlake.sources import (
     read_chat_exports,
     read_chat_messages,
@@ -242,16 +242,11 @@ def _cloud_stop(spark, folder) -> DataFrame:
     return W.bounded_stop(W.stop_list(stop_table(spark, folder), "cloud"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate that several later joins read."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _cloud(spark, folder, keep, by):
-    """(unigrams, collocations) of the word clouds, from one checkpointed pair table."""
-    pairs = _checkpointed(CL.term_pairs(_terms(spark, folder, keep), by))
-    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, keep=_checkpointed)
+    """(unigrams, collocations) of the word clouds, from one stored pair table."""
+    stage = table_stager(spark, "cloud")
+    pairs = stage(CL.term_pairs(_terms(spark, folder, keep), by))
+    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, keep=stage)
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Whole-chat and per-sender reports: every analysis of every export at once.
 
-The de-duplicated messages are checkpointed once to shared storage, and all
-result tables are computed from that copy, so the stored table is read and
+The de-duplicated messages are stored once as a parquet table in shared
+storage, and all result tables are computed from that copy, so the stored table is read and
 de-duplicated once instead of once per analysis. Each result is written as
 its own parquet table; the returned rows list each table and its row count as
 read back from storage.
@@ -24,7 +24,7 @@ from chatlake.operators import words as W
 from chatlake.operators.common import stored_messages, without_media, without_notifications
 from chatlake.plans import storage as ST
 from chatlake.plans.queries import EXPORT, EXPORT_SENDER, messages_table, stop_table
-from chatlake.session import ensure_checkpoint_dir, new_run_dir
+from chatlake.session import new_run_dir
 
 # Result tables written concurrently by one report.
 REPORT_PARALLEL_JOBS = 4
@@ -32,10 +32,6 @@ REPORT_PARALLEL_JOBS = 4
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _metrics(base: DataFrame, *keep) -> DataFrame:
     return base.select(
         "export_id", "seq", *keep,
@@ -45,14 +41,14 @@ def _metrics(base: DataFrame, *keep) -> DataFrame:
     )
 
 
-def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame) -> dict[str, DataFrame]:
+def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame, stage) -> dict[str, DataFrame]:
     """The whole-chat report of every export, from de-duplicated messages."""
     counts = S.sender_counts(base)
     words = W.message_words(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
     terms = CL.term_stream(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
-    pairs = _checkpointed(CL.term_pairs(terms, EXPORT))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT, keep=_checkpointed)
+    pairs = stage(CL.term_pairs(terms, EXPORT))
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT, keep=stage)
     return {
         "chat_stats": S.chat_stats(_metrics(base), EXPORT),
         "monthly_timeline": A.monthly_timeline(base, EXPORT),
@@ -69,15 +65,15 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
     }
 
 
-def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame) -> dict[str, DataFrame]:
+def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame, stage) -> dict[str, DataFrame]:
     """The per-sender report of every sender of every export (no sender rankings)."""
     people = without_notifications(base)
     keep = ["export_id", "sender", "seq"]
     words = W.message_words(without_media(people), chat_stop, keep)
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
     terms = CL.term_stream(without_media(people), chat_stop, keep)
-    pairs = _checkpointed(CL.term_pairs(terms, EXPORT_SENDER))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER, keep=_checkpointed)
+    pairs = stage(CL.term_pairs(terms, EXPORT_SENDER))
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER, keep=stage)
     return {
         "chat_stats_by_sender": S.chat_stats(_metrics(people, "sender"), EXPORT_SENDER),
         "monthly_timeline_by_sender": A.monthly_timeline(people, EXPORT_SENDER),
@@ -93,11 +89,11 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame)
 
 
 def _run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     out = new_run_dir(spark, name)
-    base = stored_messages(messages_table(spark, folder), "sender", "ts", "message").checkpoint(eager=True)
+    stage = ST.table_stager(spark, f"{name}-work")
+    base = stage(stored_messages(messages_table(spark, folder), "sender", "ts", "message"))
     stop = stop_table(spark, folder)
-    tables = build(base, W.bounded_stop(W.stop_list(stop, "chat")), W.bounded_stop(W.stop_list(stop, "cloud")))
+    tables = build(base, W.bounded_stop(W.stop_list(stop, "chat")), W.bounded_stop(W.stop_list(stop, "cloud")), stage)
     # The tables are independent jobs over the same checkpointed base; a few
     # are submitted at once so small jobs keep all executors busy.
     with ThreadPoolExecutor(max_workers=REPORT_PARALLEL_JOBS) as pool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.calendar import month_key
-from chatlake.session import ensure_checkpoint_dir
+from chatlake.session import new_run_dir
 
 MONTH = "ts_month"
 
@@ -43,19 +43,18 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
     The first write creates the table. Later writes rewrite only the month
     partitions that hold these exports now or held them before: rows of other
     exports in those months are kept, rows of these exports are replaced.
-    The combined rows are checkpointed first, because a job must not read
-    the partitions it overwrites.
+    The combined rows are staged as a separate table first, because a job
+    must not read the partitions it overwrites.
     """
     if not _exists(spark, path):
         by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
-    ensure_checkpoint_dir(spark)
     existing = spark.read.parquet(path)
     incoming = rows.select("export_id").distinct()
     old_months = existing.join(incoming, "export_id", "left_semi").select(MONTH)
     months = old_months.union(rows.select(MONTH)).distinct()
     kept = existing.join(months, MONTH, "left_semi").join(incoming, "export_id", "left_anti")
-    combined = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)
+    combined = table_stager(spark, "replace")(kept.unionByName(rows.select(*existing.columns)))
     (
         by_month(combined).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -78,3 +77,21 @@ def months_of(df: DataFrame) -> list[str]:
 def read_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
     """Read only the given month partitions of a table (static partition pruning)."""
     return spark.read.parquet(path).where(F.col(MONTH).isin(months))
+
+
+def table_stager(spark: SparkSession, name: str):
+    """A function that stores a DataFrame as parquet under one run folder and reads it back.
+
+    Cuts lineage for intermediates read by several later steps; unlike
+    `DataFrame.checkpoint()`, the stored copy is columnar, so later reads
+    prune columns and push filters down.
+    """
+    root = new_run_dir(spark, name)
+    count = iter(range(1_000_000))
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{root}/{next(count)}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return stage
