@@ -2,8 +2,8 @@
 
 Copies of a message (same export_id and seq) can arrive in different
 batches, so each job first drops duplicate keys with streaming state, then
-aggregates incrementally; the state store keeps only the keys and the running
-aggregates. The result table is rewritten from the aggregate state after
+aggregates incrementally; the state store keeps the keys of recent loads
+(evicted behind a watermark on loaded_at) and the running aggregates. The result table is rewritten from the aggregate state after
 every batch (complete output), so replaying a batch after a restart writes
 the same table again.
 """
@@ -29,8 +29,20 @@ def _overwrite_sink(path: str, finish: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+# How far behind the newest load a copy of a row may still arrive. Copies of a
+# stored row carry the same loaded_at, and rows arrive in loaded_at order, so
+# de-duplicating within this watermark is exact while letting the state of
+# old keys be evicted instead of growing with the whole store.
+COPY_DELAY = "1 day"
+
+
 def _unique_messages(stream: DataFrame, *cols) -> DataFrame:
-    return stream.select("export_id", "seq", *cols).dropDuplicates(["export_id", "seq"])
+    return (
+        stream.select("export_id", "seq", "loaded_at", *cols)
+        .withWatermark("loaded_at", COPY_DELAY)
+        .dropDuplicatesWithinWatermark(["export_id", "seq"])
+        .drop("loaded_at")
+    )
 
 
 def _run(agg: DataFrame, path: str, checkpoint: str, finish=None) -> None:
