@@ -25,11 +25,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _keep_rows(batch: DataFrame, prior_max, late_days: int) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, per-load maxima) of one micro-batch given the earlier maximum."""
+def _keep_rows(batch: DataFrame, prior_max: str | None, late_days: int) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, per-load maxima) of one micro-batch given the earlier maximum ts (as text)."""
     loads = batch.groupBy("loaded_at").agg(F.max("ts").alias("load_max"))
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("load_max").over(earlier), F.lit(prior_max).cast("timestamp_ntz"))
+    seen = F.greatest(F.max("load_max").over(earlier), F.to_timestamp_ntz(F.lit(prior_max)))
     loads = loads.withColumn("watermark", seen - F.make_interval(days=F.lit(late_days)))
     kept = batch.join(F.broadcast(loads.select("loaded_at", "watermark")), "loaded_at").where(
         F.col("ts").isNotNull() & (F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark")))
@@ -44,7 +44,8 @@ def daily_active_senders(spark: SparkSession, landing: str, state: str, checkpoi
         prior_max = None
         if _exists(spark, f"{state}/max_ts"):
             earlier = spark.read.parquet(f"{state}/max_ts").where(F.col("batch_id") < batch_id)
-            prior_max = earlier.agg(F.max("max_ts")).first()[0]
+            # Carried as text so the wall-clock value never passes through a time zone.
+            prior_max = earlier.agg(F.date_format(F.max("max_ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
         kept, loads = _keep_rows(batch, prior_max, late_days)
         kept.write.mode("overwrite").parquet(f"{state}/kept/batch_id={batch_id}")
         loads.agg(F.max("load_max").alias("max_ts")).write.mode("overwrite").parquet(
