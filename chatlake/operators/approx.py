@@ -46,15 +46,49 @@ def approx_message_length_quantiles(chat_messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_words(words: DataFrame, support: float = 0.00075) -> DataFrame:
-    """Store-wide frequent words: every word with count >= `support` x all words.
-
-    Word counts are combined map-side (partial aggregation) and only words
-    above the support threshold leave the final aggregate; the total is a
-    scalar subquery over the same words. Counts are exact, so they lie within
-    any error band; the threshold sits between the must-report and the
-    may-report frequencies.
+# Counters kept per task by the frequent-words summary: estimates undercount by
+# at most (words seen) / (SUMMARY_COUNTERS + 1).
+SUMMARY_COUNTERS = 20_000
+
+
+def _frequent_words_summary(k: int):
+    """Per-task Misra-Gries summary, updated one Arrow batch at a time.
+
+    Batch counts are added to at most k counters; when more than k remain,
+    all are lowered by the (k+1)-th largest and non-positive ones dropped
+    (the mergeable form of the algorithm). Memory stays at k counters plus one
+    batch. A last row with a null word carries the task's word total.
+    """
+    import pandas as pd
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            seen += len(pdf)
+            counts = counts.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:
+                floor = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > floor] - floor
+        out = pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [seen]})], ignore_index=True)
+
+    return summarise
+
+
+def approx_top_words(words: DataFrame, report: float = 0.00095, k: int = SUMMARY_COUNTERS) -> DataFrame:
+    """Store-wide frequent words from bounded per-task summaries.
+
+    Each task summarises its words in at most k counters; the summaries are
+    summed per word (at most k rows per task cross the exchange). A summed
+    estimate undercounts by at most N / (k + 1), where N is the number of
+    words; words whose estimate reaches `report` x N are returned. With the
+    defaults every word above 0.1% of N is returned, none below 0.05%, and
+    estimates are within 0.005% of N.
     """
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = words.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * F.lit(support)).select("word", F.col("n").cast("double").alias("est_count"))
+    summary = words.select("word").mapInPandas(_frequent_words_summary(k), "word string, est long")
+    merged = summary.groupBy("word").agg(F.sum("est").alias("est"))
+    total = merged.where(F.col("word").isNull()).select(F.sum("est")).scalar()
+    return merged.where(F.col("word").isNotNull() & (F.col("est") >= total * F.lit(report))).select(
+        "word", F.col("est").cast("double").alias("est_count")
+    )
