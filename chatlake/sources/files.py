@@ -10,13 +10,13 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Load every export file under `path` (a folder or glob) as one row.
 
     Returns `(file_path, content, valid_utf8)`. The file path identifies the
-    export; `valid_utf8` flags files that are not strict UTF-8 (Spark decodes
-    them with U+FFFD replacements). Empty files yield no row, so callers that
-    audit files should list them separately.
+    export; `valid_utf8` flags files that are not strict UTF-8, whose invalid
+    bytes are replaced by U+FFFD in `content`. Empty files yield no row, so
+    callers that audit files should list them separately.
     """
     df = spark.read.text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("content"),
-        (~F.col("value").contains("\ufffd")).alias("valid_utf8"),
+        F.make_valid_utf8("value").alias("content"),
+        F.is_valid_utf8("value").alias("valid_utf8"),
     )
