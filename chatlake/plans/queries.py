@@ -244,9 +244,8 @@ def _cloud_stop(spark, folder) -> DataFrame:
 
 def _cloud(spark, folder, keep, by):
     """(unigrams, collocations) of the word clouds, from one stored pair table."""
-    stage = table_stager(spark, "cloud")
-    pairs = stage(CL.term_pairs(_terms(spark, folder, keep), by))
-    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, keep=stage)
+    pairs = table_stager(spark, "cloud")(CL.term_pairs(_terms(spark, folder, keep), by))
+    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by)
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
     terms = CL.term_stream(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     pairs = stage(CL.term_pairs(terms, EXPORT))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT, keep=stage)
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT)
     return {
         "chat_stats": S.chat_stats(_metrics(base), EXPORT),
         "monthly_timeline": A.monthly_timeline(base, EXPORT),
@@ -73,7 +73,7 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame,
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
     terms = CL.term_stream(without_media(people), chat_stop, keep)
     pairs = stage(CL.term_pairs(terms, EXPORT_SENDER))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER, keep=stage)
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER)
     return {
         "chat_stats_by_sender": S.chat_stats(_metrics(people, "sender"), EXPORT_SENDER),
         "monthly_timeline_by_sender": A.monthly_timeline(people, EXPORT_SENDER),
