@@ -3,9 +3,10 @@
 Copies of a message (same export_id and seq) can arrive in different
 batches, so each job first drops duplicate keys with streaming state, then
 aggregates incrementally; the state store keeps the keys of recent loads
-(evicted behind a watermark on loaded_at) and the running aggregates. The result table is rewritten from the aggregate state after
-every batch (complete output), so replaying a batch after a restart writes
-the same table again.
+(evicted behind a watermark on loaded_at) and the running aggregates. Each
+batch emits only the groups it changed (update output), which are upserted
+into the result table; replaying a batch after a restart writes the same
+rows again.
 """
 
 from __future__ import annotations
@@ -21,10 +22,46 @@ from chatlake.operators import stats as S
 from chatlake.streaming.sources import message_stream, run_available
 
 
-def _overwrite_sink(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+# Result tables are split into this many buckets of the group key, so a batch
+# rewrites only the buckets holding groups it changed.
+RESULT_BUCKETS = 64
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _upsert_sink(path: str, keys: list[str], finish: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch writer that upserts a batch's changed groups into `path`.
+
+    In update mode a batch carries only the groups whose aggregate changed,
+    with their new values. Rows of untouched buckets stay as they are; the
+    touched buckets are rebuilt from their current rows minus the changed
+    keys plus the new rows (staged first, since a job must not overwrite
+    what it reads). A batch replayed after a restart re-emits the same rows,
+    so the upsert is idempotent.
+    """
+    from chatlake.plans.storage import table_stager
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        rows = finish(batch) if finish else batch
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(RESULT_BUCKETS)))
+        if not _exists(spark, path):
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+            return
+        current = spark.read.parquet(path)
+        touched = rows.select("bucket").distinct()
+        kept = current.join(touched, "bucket", "left_semi").join(rows.select(*keys), keys, "left_anti")
+        merged = table_stager(spark, "upsert")(kept.unionByName(rows.select(*current.columns)))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
 
     return write
 
@@ -45,15 +82,20 @@ def _unique_messages(stream: DataFrame, *cols) -> DataFrame:
     )
 
 
-def _run(agg: DataFrame, path: str, checkpoint: str, finish=None) -> None:
+def _run(agg: DataFrame, keys: list[str], path: str, checkpoint: str, finish=None) -> None:
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_sink(path, finish))
+        .foreachBatch(_upsert_sink(path, keys, finish))
     )
     run_available(writer)
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current result table of a streaming aggregate."""
+    return spark.read.parquet(path).drop("bucket")
+
+
 def chat_stats(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
     msgs = _unique_messages(
         message_stream(spark, landing),
@@ -61,7 +103,7 @@ def chat_stats(spark: SparkSession, landing: str, path: str, checkpoint: str) ->
         X.is_media("message").alias("is_media"),
         X.link_count("message").alias("links"),
     )
-    _run(S.chat_stats(msgs, ["export_id"]), path, checkpoint)
+    _run(S.chat_stats(msgs, ["export_id"]), ["export_id"], path, checkpoint)
 
 
 def monthly_timeline(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
@@ -77,18 +119,23 @@ def monthly_timeline(spark: SparkSession, landing: str, path: str, checkpoint: s
             F.date_format(first_day, "MMMM-yyyy").alias("label"),
         )
 
-    _run(counts, path, checkpoint, finish)
+    _run(counts, ["export_id", "year", "month_num"], path, checkpoint, finish)
 
 
 def emoji_counts(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
     msgs = _unique_messages(message_stream(spark, landing), "message")
-    _run(E.emoji_counts(E.extract_emoji(msgs), ["export_id"]), path, checkpoint)
+    _run(E.emoji_counts(E.extract_emoji(msgs), ["export_id"]), ["export_id", "emoji"], path, checkpoint)
 
 
-def top_senders(spark: SparkSession, landing: str, path: str, checkpoint: str, k: int = 5) -> None:
+def top_senders(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
+    """Keeps per-sender message counts current; `top_senders_result` ranks them."""
     msgs = _unique_messages(message_stream(spark, landing), "sender")
-    counts = S.sender_counts(msgs)
-    _run(counts, path, checkpoint, lambda batch: S.top_senders(batch, k=k))
+    _run(S.sender_counts(msgs), ["export_id", "sender"], path, checkpoint)
+
+
+def top_senders_result(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
+    """The k busiest senders of each export from the maintained counts."""
+    return S.top_senders(read_result(spark, path), k=k)
 
 
-__all__ = ["chat_stats", "monthly_timeline", "emoji_counts", "top_senders"]
+__all__ = ["chat_stats", "monthly_timeline", "emoji_counts", "top_senders", "read_result", "top_senders_result"]

@@ -29,5 +29,5 @@ def test_copies_in_later_batches_count_once(spark):
     second.coalesce(1).write.mode("append").parquet(f"{run}/landing")
     job()
     job()
-    got = {r.export_id: (r.messages, r.words, r.links) for r in spark.read.parquet(f"{run}/result").collect()}
+    got = {r.export_id: (r.messages, r.words, r.links) for r in aggregates.read_result(spark, f"{run}/result").collect()}
     assert got == {7: (5, 15, 5), 8: (3, 9, 3)}
