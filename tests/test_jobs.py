@@ -61,11 +61,14 @@ def test_sender_report_counts(spark, folder):
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["chat_stats", "top_words", "top_words_compat", "activity_heatmap", "emoji_counts", "chat_history_stats",
-     "global_top_words", "cloud_terms", "parse_audit", "sender_share", "monthly_top_words"],
+PLANNED = sorted(
+    n for n in dir(q)
+    if not n.startswith("_") and callable(getattr(q, n)) and getattr(q, n).__module__ == q.__name__
+    and n not in {"messages_table", "exports_table", "lines_table", "stop_table"}
 )
+
+
+@pytest.mark.parametrize("name", PLANNED)
 def test_plans_stay_native(spark, folder, name):
     plan = getattr(q, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert not any(op in plan for op in FORBIDDEN)
