@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm import archive, bpe, language, mixing, passages, toxicity
+from chatlake.llm import archive, bpe, language, mixing, passages, private_data, toxicity
 from chatlake.llm.sampling import held_out
 from chatlake.session import new_run_dir
 from chatlake.sources.tables import table_path
@@ -44,6 +44,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read(spark, target).select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = private_data.with_spans(docs, private_data.fit(docs)).withColumn("base", F.filter("spans", lambda s: s["base"]))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in private_data.BASE]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the documents no model learned from marked."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
