@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm import archive, bpe, language, mixing, passages, private_data, toxicity
+from chatlake.llm import archive, bpe, language, mixing, passages, private_data, shingle_join, toxicity
 from chatlake.llm.sampling import held_out
 from chatlake.session import new_run_dir
 from chatlake.sources.tables import table_path
@@ -57,6 +57,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are nearly the same, by word shingles."""
+    return shingle_join.near_copies(_table(spark, folder, "documents"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the documents no model learned from marked."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
