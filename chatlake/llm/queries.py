@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm import archive, bpe, language, mixing, passages, private_data, shingle_join, toxicity
+from chatlake.llm import archive, bpe, language, mixing, passages, private_data, shingle_join, toxicity, vectors
 from chatlake.llm.sampling import held_out
 from chatlake.session import new_run_dir
 from chatlake.sources.tables import table_path
@@ -62,6 +62,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.near_copies(_table(spark, folder, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups among all embedding vectors with a cosine of 0.9 or more."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched along Hilbert curves."""
+    return vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the documents no model learned from marked."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
