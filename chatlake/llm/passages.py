@@ -50,7 +50,7 @@ def _dealt(part: np.ndarray, known: bool, docs: np.ndarray, hashes: np.ndarray)
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document (doc_id) the hashes of its windows that a smaller doc_id has too.
 
-    `found` is an array of packed 64-bit hashes. Documents without any are left out.
+    `found` holds them as packed 64-bit numbers. Documents without any are left out.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -73,22 +73,30 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         if size:
             yield from block()
 
-    def counted(table: pa.Table) -> pa.Table:
-        rows = list(zip(*(table[c].to_pylist() for c in ("known", "docs", "hashes")), strict=True))
-
-        def join(at: int, known: bool, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(r[at] for r in rows if r[0] == known), kind)
+    def gathered(table: pa.Table, known: bool) -> tuple[np.ndarray, np.ndarray]:
+        rows = [r for r in table.select(["known", "docs", "hashes"]).to_pylist() if r["known"] == known]
+        return np.frombuffer(b"".join(r["docs"] for r in rows), np.int64), np.frombuffer(b"".join(r["hashes"] for r in rows), np.uint64)
 
-        hashes, docs, again = _first(join(2, False, np.uint64), join(1, False, np.int64))
-        docs = np.concatenate([docs[again], join(1, True, np.int64)])
-        hashes = np.concatenate([hashes[again], join(2, True, np.uint64)])
+    def counted(table: pa.Table) -> pa.Table:
+        """Blocks of one range of hashes to blocks of repeated windows, dealt by document."""
+        docs, hashes = gathered(table, False)
+        hashes, docs, again = _first(hashes, docs)
+        settled, same = gathered(table, True)
+        docs, hashes = np.concatenate([docs[again], settled]), np.concatenate([hashes[again], same])
+        return pa.Table.from_batches(_dealt((docs % parts).astype(np.int32), True, docs, hashes), _BLOCK)
+
+    def listed(table: pa.Table) -> pa.Table:
+        """One row per document from the blocks dealt to its part."""
+        docs, hashes = gathered(table, True)
         order = np.argsort(docs, kind="stable")
         docs, hashes = docs[order], hashes[order]
-        cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.empty(0, int)
-        return pa.table({"doc_id": pa.array(docs[cuts]), "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)], strict=True)], pa.binary())})
+        cuts = [0, *np.flatnonzero(np.diff(docs)) + 1]
+        return pa.table({"doc_id": pa.array(docs[cuts]), "found": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)], strict=True)], pa.binary())})
 
-    packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(blocks, "part int, known boolean, docs binary, hashes binary")
-    return packed.groupBy("part").applyInArrow(counted, "doc_id long, hashes binary").groupBy("doc_id").agg(F.collect_list("hashes").alias("found"))
+    block = "part int, known boolean, docs binary, hashes binary"
+    packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(blocks, block)
+    repeats = packed.groupBy("part").applyInArrow(lambda t: counted(t), block)
+    return repeats.groupBy("part").applyInArrow(lambda t: listed(t), "doc_id long, found binary")
 
 
 def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -109,7 +117,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 words, intervals = (text.as_py() or "").encode().split(), []
                 n = len(words)
                 if found.as_py():
-                    again = np.isin(hashes[bounds[i] : bounds[i + 1]], np.frombuffer(b"".join(found.as_py()), np.uint64))
+                    again = np.isin(hashes[bounds[i] : bounds[i + 1]], np.frombuffer(found.as_py(), np.uint64))
                     edges = np.zeros(n + 1, int)
                     np.add.at(edges, np.flatnonzero(again), 1)
                     np.add.at(edges, np.flatnonzero(again) + width, -1)
