@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_CHARS = 1 << 16
-GROUP_CHARS = 1 << 21
-CACHED_WORDS = 400_000
+GROUP_CHARS = 1 << 19
+CACHED_WORDS = 150_000
 _NO_MERGE = np.int32(2**31 - 1)
 _SPACES = "\t-\r \x85\xa0  -     　"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+|\n")
