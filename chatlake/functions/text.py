@@ -68,5 +68,12 @@ def is_notification(sender) -> Column:
 
 
 def half_even_percent(part, whole) -> Column:
-    """part / whole * 100, rounded half to even to two decimals."""
-    return F.rint(_col(part) / _col(whole) * 100 * 100) / 100
+    """part / whole * 100 for whole numbers, rounded half to even to two decimals.
+
+    Quotient and remainder decide exactly; a double would miss ties such as 23 of 160.
+    """
+    scaled, whole = _col(part).cast("long") * 10_000, _col(whole).cast("long")
+    rest = scaled % whole
+    down = ((scaled - rest) / whole).cast("long")
+    up = (2 * rest > whole) | ((2 * rest == whole) & (down % 2 == 1))
+    return (down + up.cast("long")) / 100

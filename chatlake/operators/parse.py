@@ -161,9 +161,11 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 65536) -> tuple[Data
     )
     piece = F.concat(F.col("line"), F.when(F.col("line_no") < F.col("file_last_line"), F.lit("\n")).otherwise(F.lit("")))
     grouped = numbered.where(F.col("record") > 0).groupBy("export_id", "chat_id", "record").agg(
-        F.array_distinct(F.array_sort(F.collect_list(F.struct(F.col("line_no"), piece.alias("piece"))))).alias("parts")
+        F.array_sort(F.collect_list(F.struct(F.col("line_no"), piece.alias("piece")))).alias("parts")
     )
-    text = F.array_join(F.transform("parts", lambda p: p["piece"]), "")
+    # Repeated rows lie next to each other, so one look back finds them however long the message is.
+    once = F.filter("parts", lambda p, i: (i == 0) | (p["line_no"] != F.get("parts", i - 1)["line_no"]))
+    text = F.array_join(F.transform(once, lambda p: p["piece"]), "")
     recs = grouped.select("export_id", "chat_id", (F.col("record") - 1).alias("seq"), text.alias("text"))
     header = F.regexp_extract("text", header_at_start, 0)
     recs = recs.select("export_id", "chat_id", "seq", header.alias("header"),

@@ -28,14 +28,14 @@ def store_parsed_exports(spark: SparkSession, exports: DataFrame, out: str) -> D
     """
     messages = PA.parse_exports(exports)
     rows = ST.with_month(messages.select(*PA.MESSAGE_COLUMNS, *C.calendar_columns("ts")))
-    ST.replace_exports(spark, rows, f"{out}/messages")
-    audit = PA.parse_audit(exports)
-    ST.write_table(audit, f"{out}/audit")
+    ST.replace_exports(spark, rows, f"{out}/messages", exports)
+    ST.replace_rows(spark, PA.parse_audit(exports), f"{out}/audit", exports)
     quarantine = (
         spark.read.parquet(f"{out}/audit")
         .where(F.col("total") == 0)
         .select("export_id", "chat_id", F.lit("no_message").alias("reason"))
     )
+    # Built from the whole audit, so exports ingested earlier keep their rows.
     ST.write_table(quarantine, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/messages")
 

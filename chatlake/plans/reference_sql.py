@@ -47,7 +47,9 @@ def _period(h: str) -> str:
 
 
 def _pct(part: str, whole: str) -> str:
-    return f"round_even(CAST({part} AS DOUBLE) / {whole} * 100 * 100, 0) / 100"
+    rest, down = f"(({part}) * 10000) % ({whole})", f"(({part}) * 10000) // ({whole})"
+    up = f"(2 * ({rest}) > ({whole}) OR (2 * ({rest}) = ({whole}) AND ({down}) % 2 = 1))"
+    return f"(({down}) + CAST({up} AS BIGINT)) / 100.0::DOUBLE"
 
 
 CALENDAR_FEATURES_SQL = f"""

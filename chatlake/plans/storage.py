@@ -37,9 +37,12 @@ def by_month(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", MONTH)
 
 
-def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def replace_exports(spark: SparkSession, rows: DataFrame, path: str, exports: DataFrame | None = None) -> None:
     """Write `rows` (with `export_id` and `ts_month`) so a rerun replaces, never duplicates.
 
+    `exports` has the export_id of everything ingested, also of exports that
+    give no row any more; by default, those of `rows`.
+
     The first write creates the table. Later writes rewrite only the month
     partitions that hold these exports now or held them before: rows of other
     exports in those months are kept, rows of these exports are replaced.
@@ -50,11 +53,17 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str) -> None:
         by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
     existing = spark.read.parquet(path)
-    incoming = rows.select("export_id").distinct()
+    incoming = (rows if exports is None else exports).select("export_id").distinct()
     old_months = existing.join(incoming, "export_id", "left_semi").select(MONTH)
     months = old_months.union(rows.select(MONTH)).distinct()
     kept = existing.join(months, MONTH, "left_semi").join(incoming, "export_id", "left_anti")
-    combined = table_stager(spark, "replace")(kept.unionByName(rows.select(*existing.columns)))
+    stage = table_stager(spark, "replace")
+    combined = stage(kept.unionByName(rows.select(*existing.columns)))
+    if old_months.distinct().join(combined.select(MONTH).distinct(), MONTH, "left_anti").head(1):
+        # A partition overwrite leaves months alone that get no row, so the table is written anew.
+        others = existing.join(incoming, "export_id", "left_anti").unionByName(rows.select(*existing.columns))
+        by_month(stage(others)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
+        return
     (
         by_month(combined).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -69,6 +78,14 @@ def write_table(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str, exports: DataFrame) -> None:
+    """Write a small table per export; rows of exports other than `exports` stay."""
+    if _exists(spark, path):
+        kept = spark.read.parquet(path).join(exports.select("export_id").distinct(), "export_id", "left_anti")
+        rows = table_stager(spark, "replace")(rows.unionByName(kept.select(*rows.columns)))
+    rows.write.mode("overwrite").parquet(path)
+
+
 def months_of(df: DataFrame) -> list[str]:
     """Distinct month partition values of `df` (at most a few hundred)."""
     return [r[0] for r in df.select(MONTH).distinct().collect()]

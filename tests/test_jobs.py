@@ -4,10 +4,12 @@ reports write what they count, and plans stay on the JVM without products."""
 import pytest
 from pyspark.sql import functions as F
 
+from chatlake.functions.text import half_even_percent
 from chatlake.operators import parse as PA
 from chatlake.plans import jobs, merge, queries as q, reports
 from chatlake.plans.merge import create_history_table, merge_uploads, upload_keys
 from chatlake.session import new_run_dir
+from tests.helpers import exports_df
 
 
 @pytest.fixture(scope="module")
@@ -48,14 +50,14 @@ def test_chat_report_counts(spark, folder):
     assert got["chat_stats"] == q.chat_stats(spark, folder).count()
     assert got["top_words"] == q.top_words(spark, folder).count()
     assert got["activity_heatmap"] == q.activity_heatmap(spark, folder).count()
-    assert len(got) == 12 and "cloud_weights" in got
+    assert len(got) == 11 and "cloud_weights" not in got
 
 
 def test_sender_report_counts(spark, folder):
     got = {r.table_name: r.rows for r in reports.sender_report(spark, folder).collect()}
     assert got["top_words_by_sender"] == q.top_words_by_sender(spark, folder).count()
     assert got["weekday_activity_by_sender"] == q.weekday_activity_by_sender(spark, folder).count()
-    assert len(got) == 10
+    assert len(got) == 9
 
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -78,3 +80,19 @@ def test_scan_reads_only_needed_columns(spark, folder):
     plan = q.chat_stats(spark, folder)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "message" in schema and "sender" not in schema and "ts_raw" not in schema and "loaded_at" not in schema
+
+
+def test_reingesting_leaves_no_old_row_and_keeps_other_audits(spark, tmp_path):
+    # Chat texts are made up for the test.
+    first = "1/2/20, 8:00 am - Ann: hi\n"
+    jobs.store_parsed_exports(spark, exports_df(spark, [first, first, "no header"]), str(tmp_path / "t"))
+    moved = exports_df(spark, ["1/5/20, 8:00 am - Ann: hi\n", "no longer parses"])
+    stored = jobs.store_parsed_exports(spark, moved, str(tmp_path / "t"))
+    assert [(r.export_id, r.seq, r.ts.month) for r in stored.collect()] == [(1, 0, 5)]
+    read = lambda name: {r.export_id for r in spark.read.parquet(str(tmp_path / "t" / name)).collect()}
+    assert read("audit") == {1, 2, 3} and read("quarantine") == {2, 3}
+
+
+def test_percentages_round_exact_ties_to_even(spark):
+    rows = spark.createDataFrame([(23, 160), (1, 160), (3, 160), (1, 3), (0, 5), (5, 5)], "part long, whole long")
+    assert [r[0] for r in rows.select(half_even_percent("part", "whole")).collect()] == [14.38, 0.62, 1.88, 33.33, 0.0, 100.0]
