@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: de-duplication, top-k, grids, broadcasts."""
+"""Helpers shared by the operators: de-duplication, top-k, grids."""
 
 from __future__ import annotations
 
@@ -69,14 +69,3 @@ def complete_grid(counts: DataFrame, by: Sequence[str], cell: str, value: str, n
         F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.col("_cells")[i], F.lit(0)).cast("long")
     )
     return per_group.select(*by, F.posexplode(filled).alias(cell, value)).withColumn(cell, F.col(cell).cast("int"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `max_rows` rows.
-
-    Used for the stop lists, which are small reference tables; anything larger
-    stays a regular (shuffle) join side.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions import patterns as P
 from chatlake.functions import text as X
-from chatlake.operators.common import broadcast_if_small, top_k
-
-# Largest stop table that is broadcast to every task; bigger ones are shuffled.
-STOP_BROADCAST_ROWS = 1_000_000
+from chatlake.operators.common import top_k
 
 _TRIM = rf"^[{P.WHITE_SPACE}]+|[{P.WHITE_SPACE}]+$"
 
@@ -51,52 +48,28 @@ def tokenize(msgs: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> Dat
     return msgs.select(*keep, F.posexplode(X.lower_tokens("message")).alias("pos", "token"))
 
 
-# Largest stop list embedded in plans as a hash set (IN over literals).
-STOP_INLINE_ENTRIES = 100_000
-
-
-def stop_values(stop: DataFrame, max_entries: int = STOP_INLINE_ENTRIES) -> list[str] | None:
-    """The entries of a small stop table as a list, or None when it is larger.
+def stop_values(stop: DataFrame) -> list[str]:
+    """The entries of a stop list, a hand-kept reference table that does not grow with the messages.
 
-    A checked-small list can filter token arrays inside each row (Spark turns
-    `isin` over many literals into a hash-set lookup), which needs no join.
+    Spark looks them up in a hash set inside each row, which needs no join.
     """
-    if stop.count() > max_entries:
-        return None
     return [r[0] for r in stop.select("word").distinct().collect()]
 
 
-def bounded_stop(stop: DataFrame) -> DataFrame:
-    """Mark a stop table for broadcasting once its size has been checked."""
-    return broadcast_if_small(stop, STOP_BROADCAST_ROWS)
-
-
 def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
-    """Anti-join against a stop table (`word` column); see `bounded_stop`."""
+    """Rows whose `column` is not in a stop table (`word` column)."""
     return words.join(stop.select(F.col("word").alias(column)), column, "left_anti")
 
 
-def strip_stop_words(msgs: DataFrame, chat_stop: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> DataFrame:
-    """Rewrite each message as its remaining lower-case tokens joined by spaces.
+def kept_tokens(stop: DataFrame) -> Column:
+    """The lower-case tokens of `message` that are not in a stop list, in order."""
+    values = stop_values(stop)
+    return F.filter(X.lower_tokens("message"), lambda t: ~t.isin(values))
 
-    With a small (checked) stop list the token array is filtered inside each
-    row, so no shuffle is needed. A larger list is anti-joined with the
-    exploded tokens, which are then re-assembled in position order per
-    message (a group is one message).
-    """
-    values = stop_values(chat_stop)
-    if values is not None:
-        kept = F.filter(X.lower_tokens("message"), lambda t: ~t.isin(values))
-        return msgs.select(*keep, F.array_join(kept, " ").alias("cleaned"))
-    toks = tokenize(msgs, keep)
-    kept = drop_stop_words(toks.withColumnRenamed("token", "word"), chat_stop)
-    cleaned = kept.groupBy(*keep).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda x: x["word"]), " "
-        ).alias("cleaned")
-    )
-    base = msgs.select(*keep)
-    return base.join(cleaned, list(keep), "left").select(*keep, F.coalesce(F.col("cleaned"), F.lit("")).alias("cleaned"))
+
+def strip_stop_words(msgs: DataFrame, chat_stop: DataFrame, keep: Sequence[str] = ("export_id", "seq")) -> DataFrame:
+    """Rewrite each message as its remaining lower-case tokens joined by spaces."""
+    return msgs.select(*keep, F.array_join(kept_tokens(chat_stop), " ").alias("cleaned"))
 
 
 def word_counts(words: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -176,7 +176,7 @@ def _word_messages(spark, folder, *cols) -> DataFrame:
 
 
 def _chat_stop(spark, folder) -> DataFrame:
-    return W.bounded_stop(W.stop_list(stop_table(spark, folder), "chat"))
+    return W.stop_list(stop_table(spark, folder), "chat")
 
 
 def strip_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +194,7 @@ def top_words_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words_compat(spark: SparkSession, folder: str) -> DataFrame:
-    stop = W.bounded_stop(W.stop_substrings(stop_table(spark, folder), "chat"))
+    stop = W.stop_substrings(stop_table(spark, folder), "chat")
     words = W.message_words(_word_messages(spark, folder), stop, ["export_id", "seq"])
     return W.top_words(words, EXPORT)
 
@@ -235,11 +235,11 @@ def top_emoji_share_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _terms(spark, folder, keep) -> DataFrame:
-    return CL.term_stream(_word_messages(spark, folder), _chat_stop(spark, folder), keep)
+    return CL.message_terms(_word_messages(spark, folder), _chat_stop(spark, folder), keep)
 
 
 def _cloud_stop(spark, folder) -> DataFrame:
-    return W.bounded_stop(W.stop_list(stop_table(spark, folder), "cloud"))
+    return W.stop_list(stop_table(spark, folder), "cloud")
 
 
 def _cloud(spark, folder, keep, by):

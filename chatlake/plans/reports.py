@@ -46,7 +46,7 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
     counts = S.sender_counts(base)
     words = W.message_words(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
-    terms = CL.term_stream(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
+    terms = CL.message_terms(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     pairs = stage(CL.term_pairs(terms, EXPORT))
     unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT)
     return {
@@ -71,7 +71,7 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame,
     keep = ["export_id", "sender", "seq"]
     words = W.message_words(without_media(people), chat_stop, keep)
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
-    terms = CL.term_stream(without_media(people), chat_stop, keep)
+    terms = CL.message_terms(without_media(people), chat_stop, keep)
     pairs = stage(CL.term_pairs(terms, EXPORT_SENDER))
     unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER)
     return {
@@ -97,7 +97,7 @@ def _run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     stage = ST.table_stager(spark, f"{name}-work")
     base = stage(stored_messages(messages_table(spark, folder), "sender", "ts", "message"))
     stop = stop_table(spark, folder)
-    tables = build(base, W.bounded_stop(W.stop_list(stop, "chat")), W.bounded_stop(W.stop_list(stop, "cloud")), stage)
+    tables = build(base, W.stop_list(stop, "chat"), W.stop_list(stop, "cloud"), stage)
     # The tables are independent jobs over the same checkpointed base; a few
     # are submitted at once so small jobs keep all executors busy.
     with ThreadPoolExecutor(max_workers=REPORT_PARALLEL_JOBS) as pool:

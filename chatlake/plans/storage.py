@@ -15,7 +15,7 @@ from chatlake.session import new_run_dir
 MONTH = "ts_month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +49,7 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str, exports: Da
     The combined rows are staged as a separate table first, because a job
     must not read the partitions it overwrites.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
     existing = spark.read.parquet(path)
@@ -80,7 +80,7 @@ def write_table(df: DataFrame, path: str) -> int:
 
 def replace_rows(spark: SparkSession, rows: DataFrame, path: str, exports: DataFrame) -> None:
     """Write a small table per export; rows of exports other than `exports` stay."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         kept = spark.read.parquet(path).join(exports.select("export_id").distinct(), "export_id", "left_anti")
         rows = table_stager(spark, "replace")(rows.unionByName(kept.select(*rows.columns)))
     rows.write.mode("overwrite").parquet(path)

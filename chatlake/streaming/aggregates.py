@@ -1,12 +1,11 @@
-"""Per-export aggregates kept current while stored messages stream in.
-
-Copies of a message (same export_id and seq) can arrive in different
-batches, so each job first drops duplicate keys with streaming state, then
-aggregates incrementally; the state store keeps the keys of recent loads
-(evicted behind a watermark on loaded_at) and the running aggregates. Each
-batch emits only the groups it changed (update output), which are upserted
-into the result table; replaying a batch after a restart writes the same
-rows again.
+"""Per-export results kept current while stored messages stream in.
+
+Each batch stores what its messages add (a few numbers or the emoji, not the
+text) and then recomputes the exports it touched from all their stored
+messages. Copies of a message (same export_id and seq) therefore count once
+however far apart they arrive, and exports may land in any order. Both tables
+are written per batch id and nothing is changed in place, so a batch replayed
+after a crash replaces just its own rows.
 """
 
 from __future__ import annotations
@@ -17,120 +16,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions import text as X
-from chatlake.operators import entities as E
 from chatlake.operators import stats as S
+from chatlake.operators.entities import emoji_counts as count_emoji
 from chatlake.streaming.sources import message_stream, run_available
 
 
-# Result tables are split into this many buckets of the group key, so a batch
-# rewrites only the buckets holding groups it changed.
-RESULT_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _upsert_sink(path: str, keys: list[str], finish: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch writer that upserts a batch's changed groups into `path`.
-
-    In update mode a batch carries only the groups whose aggregate changed,
-    with their new values. Rows of untouched buckets stay as they are; the
-    touched buckets are rebuilt from their current rows minus the changed
-    keys plus the new rows (staged first, since a job must not overwrite
-    what it reads). A batch replayed after a restart re-emits the same rows,
-    so the upsert is idempotent.
-    """
-    from chatlake.plans.storage import table_stager
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = finish(batch) if finish else batch
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(RESULT_BUCKETS)))
-        if not _exists(spark, path):
-            rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
-            return
-        current = spark.read.parquet(path)
-        touched = rows.select("bucket").distinct()
-        kept = current.join(touched, "bucket", "left_semi").join(rows.select(*keys), keys, "left_anti")
-        merged = table_stager(spark, "upsert")(kept.unionByName(rows.select(*current.columns)))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-
-    return write
-
-
-# How far behind the newest load a copy of a row may still arrive. Copies of a
-# stored row carry the same loaded_at, and rows arrive in loaded_at order, so
-# de-duplicating within this watermark is exact while letting the state of
-# old keys be evicted instead of growing with the whole store.
-COPY_DELAY = "1 day"
-
-
-def _unique_messages(stream: DataFrame, *cols) -> DataFrame:
-    return (
-        stream.select("export_id", "seq", "loaded_at", *cols)
-        .withWatermark("loaded_at", COPY_DELAY)
-        .dropDuplicatesWithinWatermark(["export_id", "seq"])
-        .drop("loaded_at")
-    )
+def _run(messages: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep `summarise` of the distinct `messages` (export_id, seq, ...) current under `path`."""
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/messages/batch_id={batch_id}")
+        stored = batch.sparkSession.read.parquet(f"{path}/messages").where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select(F.col("export_id").alias("touched")).distinct()
+        rows = stored.join(touched, F.col("export_id").eqNullSafe(F.col("touched")), "left_semi")
+        rows = rows.drop("batch_id").dropDuplicates(["export_id", "seq"])
+        summarise(rows).write.mode("overwrite").parquet(f"{path}/results/batch_id={batch_id}")
 
-def _run(agg: DataFrame, keys: list[str], path: str, checkpoint: str, finish=None) -> None:
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_sink(path, keys, finish))
-    )
-    run_available(writer)
+    run_available(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The current result table of a streaming aggregate."""
-    return spark.read.parquet(path).drop("bucket")
+    """The current result of a streaming aggregate: each export as its latest batch left it."""
+    results = spark.read.parquet(f"{path}/results")
+    latest = results.groupBy(F.col("export_id").alias("export")).agg(F.max("batch_id").alias("latest"))
+    current = F.col("export_id").eqNullSafe(F.col("export")) & (F.col("batch_id") == F.col("latest"))
+    return results.join(latest, current, "left_semi").drop("batch_id")
 
 
 def chat_stats(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
-    msgs = _unique_messages(
-        message_stream(spark, landing),
+    messages = message_stream(spark, landing).select(
+        "export_id",
+        "seq",
         X.token_count("message").alias("words"),
         X.is_media("message").alias("is_media"),
         X.link_count("message").alias("links"),
     )
-    _run(S.chat_stats(msgs, ["export_id"]), ["export_id"], path, checkpoint)
+    _run(messages, path, checkpoint, lambda rows: S.chat_stats(rows, ["export_id"]))
 
 
 def monthly_timeline(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
-    msgs = _unique_messages(message_stream(spark, landing), "ts").where(F.col("ts").isNotNull())
-    counts = msgs.groupBy("export_id", F.year("ts").alias("year"), F.month("ts").alias("month_num")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        first_day = F.make_date("year", "month_num", F.lit(1))
-        return batch.select(
-            "export_id", "year", "month_num", F.date_format(first_day, "MMMM").alias("month"), "messages",
-            F.date_format(first_day, "MMMM-yyyy").alias("label"),
+    def summarise(rows: DataFrame) -> DataFrame:
+        months = rows.where(F.col("ts").isNotNull()).groupBy("export_id", F.trunc("ts", "month").alias("first_day"))
+        return months.agg(F.count(F.lit(1)).alias("messages")).select(
+            "export_id",
+            F.year("first_day").alias("year"),
+            F.month("first_day").alias("month_num"),
+            F.date_format("first_day", "MMMM").alias("month"),
+            "messages",
+            F.date_format("first_day", "MMMM-yyyy").alias("label"),
         )
 
-    _run(counts, ["export_id", "year", "month_num"], path, checkpoint, finish)
+    _run(message_stream(spark, landing).select("export_id", "seq", "ts"), path, checkpoint, summarise)
 
 
 def emoji_counts(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
-    msgs = _unique_messages(message_stream(spark, landing), "message")
-    _run(E.emoji_counts(E.extract_emoji(msgs), ["export_id"]), ["export_id", "emoji"], path, checkpoint)
+    messages = message_stream(spark, landing).select("export_id", "seq", X.distinct_emoji("message").alias("found"))
+    _run(messages, path, checkpoint, lambda rows: count_emoji(rows.select("export_id", F.explode("found").alias("emoji")), ["export_id"]))
 
 
 def top_senders(spark: SparkSession, landing: str, path: str, checkpoint: str) -> None:
     """Keeps per-sender message counts current; `top_senders_result` ranks them."""
-    msgs = _unique_messages(message_stream(spark, landing), "sender")
-    _run(S.sender_counts(msgs), ["export_id", "sender"], path, checkpoint)
+    _run(message_stream(spark, landing).select("export_id", "seq", "sender"), path, checkpoint, S.sender_counts)
 
 
 def top_senders_result(spark: SparkSession, path: str, k: int = 5) -> DataFrame:

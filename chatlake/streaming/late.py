@@ -3,11 +3,9 @@
 Rows arrive in load order; rows with equal `loaded_at` form one load. Before
 each load the watermark is the largest non-null ts of all earlier loads minus
 `late_days`; a row is dropped when its ts is null or before the watermark in
-force for its load. The watermark is computed per load inside each
-micro-batch, so the result does not depend on how loads are grouped into
-batches. Kept rows and the running maximum ts are stored per batch id under
-the state folder, so a replayed batch overwrites its own output and a
-restart resumes both.
+force for its load. The largest ts is stored per load, so the result is the
+same however a load is split over files, batches and restarts. Both tables
+are written per batch id: a replayed batch overwrites its own output.
 """
 
 from __future__ import annotations
@@ -19,42 +17,36 @@ from chatlake.functions import text as X
 from chatlake.streaming.sources import message_stream, run_available
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _watermarks(loads: DataFrame, late_days: int) -> DataFrame:
+    """`(loaded_at, watermark)` from the largest ts of each load or part of one.
 
-
-def _keep_rows(batch: DataFrame, prior_max: str | None, late_days: int) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, per-load maxima) of one micro-batch given the earlier maximum ts (as text)."""
-    loads = batch.groupBy("loaded_at").agg(F.max("ts").alias("load_max"))
-    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("load_max").over(earlier), F.to_timestamp_ntz(F.lit(prior_max)))
-    loads = loads.withColumn("watermark", seen - F.make_interval(days=F.lit(late_days)))
-    kept = batch.join(F.broadcast(loads.select("loaded_at", "watermark")), "loaded_at").where(
-        F.col("ts").isNotNull() & (F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark")))
-    )
-    return kept.select("chat_id", F.to_date("ts").alias("only_date"), "export_id", "seq", "sender"), loads
+    The running maximum is taken over whole days first (one row per day of
+    loading, so the calendar bounds that window), then over the loads of a day.
+    """
+    day = F.floor(F.unix_seconds("loaded_at") / 86400)
+    loads = loads.groupBy("loaded_at").agg(F.max("max_ts").alias("max_ts")).withColumn("day", day)
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = loads.groupBy("day").agg(F.max("max_ts").alias("day_max"))
+    days = days.select("day", F.max("day_max").over(before).alias("earlier_days"))
+    same_day = Window.partitionBy("day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest("earlier_days", F.max("max_ts").over(same_day))
+    return loads.join(days, "day").select("loaded_at", (seen - F.make_interval(days=F.lit(late_days))).alias("watermark"))
 
 
 def daily_active_senders(spark: SparkSession, landing: str, state: str, checkpoint: str, late_days: int = 30) -> None:
     """Run the stream over everything that has landed, keeping state under `state`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior_max = None
-        if _exists(spark, f"{state}/max_ts"):
-            earlier = spark.read.parquet(f"{state}/max_ts").where(F.col("batch_id") < batch_id)
-            # Carried as text so the wall-clock value never passes through a time zone.
-            prior_max = earlier.agg(F.date_format(F.max("max_ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
-        kept, loads = _keep_rows(batch, prior_max, late_days)
+        largest = batch.groupBy("loaded_at").agg(F.max("ts").alias("max_ts"))
+        largest.write.mode("overwrite").parquet(f"{state}/loads/batch_id={batch_id}")
+        loads = batch.sparkSession.read.parquet(f"{state}/loads").where(F.col("batch_id") <= batch_id)
+        in_time = F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark"))
+        kept = batch.where(F.col("ts").isNotNull()).join(_watermarks(loads, late_days), "loaded_at").where(in_time)
+        kept = kept.select("chat_id", F.to_date("ts").alias("only_date"), "export_id", "seq", "sender")
         kept.write.mode("overwrite").parquet(f"{state}/kept/batch_id={batch_id}")
-        loads.agg(F.max("load_max").alias("max_ts")).write.mode("overwrite").parquet(
-            f"{state}/max_ts/batch_id={batch_id}"
-        )
 
     stream = message_stream(spark, landing).select("chat_id", "export_id", "seq", "ts", "sender", "loaded_at")
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    run_available(writer)
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
 
 
 def daily_active_senders_result(spark: SparkSession, state: str) -> DataFrame:

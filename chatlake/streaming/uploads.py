@@ -42,13 +42,11 @@ def ingest(spark: SparkSession, landing: str, table: str, audit: str, checkpoint
 def merge_history(spark: SparkSession, landing: str, history: str, checkpoint: str, stored: DataFrame | None = None) -> None:
     """Merge each batch of landed files into the history table at `history`.
 
-    `stored` (the stored message rows) seeds the table when it does not exist
-    yet. Each batch adds only keys the table lacks, so a replayed batch and a
+    `stored` (the stored message rows) seeds the table unless an
+    earlier run did so completely. Each batch adds only keys the table lacks, so a replayed batch and a
     re-uploaded file add nothing.
     """
-    from chatlake.streaming.late import _exists
-
-    if stored is not None and not _exists(spark, history):
+    if stored is not None and not ST.path_exists(spark, f"{history}/_SUCCESS"):
         create_history_table(stored, history)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
