@@ -28,11 +28,29 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
+#: Links a task holds at once while it contracts them.
+HELD = 1 << 20
+
+
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes, each from a node to the smallest id its task knows for it."""
+    a = b = np.empty(0, np.int64)
+
+    def stars() -> tuple[np.ndarray, np.ndarray]:
+        nodes, roots = local_roots(a, b)
+        return nodes[nodes != roots], roots[nodes != roots]
+
+    waiting = 0
     for batch in batches:
-        nodes, roots = local_roots(batch["a"].to_numpy(), batch["b"].to_numpy())
-        keep = nodes != roots
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[keep]), pa.array(roots[keep])], names=["a", "b"])
+        a, b = np.concatenate([a, batch["a"].to_numpy()]), np.concatenate([b, batch["b"].to_numpy()])
+        waiting += len(batch)
+        if waiting >= HELD:
+            a, b = stars()
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            a, b, waiting = a[:0], b[:0], 0
+    if waiting:
+        a, b = stars()
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,10 +58,15 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes that are their own root are left out. In each round every node
     hands its smallest neighbour to all its neighbours, until only stars are
-    left; tasks first contract the links they hold. No link leaves Spark.
+    left. Before each round, every task contracts the links it reads, which
+    shortens long chains to a few links. No link leaves Spark.
     """
     stage = table_stager(links.sparkSession, "components")
-    edges, before = stage(links.where("a != b").mapInArrow(_contracted, "a long, b long")), None
+
+    def contract(links: DataFrame) -> DataFrame:
+        return stage(links.mapInArrow(_contracted, "a long, b long"))
+
+    edges, before = contract(links.where("a != b")), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -52,4 +75,4 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         handed = both.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low"))
-        edges = stage(handed.where("a != b").distinct())
+        edges = contract(stage(handed.where("a != b").distinct()))
