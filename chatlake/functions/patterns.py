@@ -82,24 +82,24 @@ def _class_of(predicate) -> str:
     return "".join(parts)
 
 
-def emoji_pattern() -> str:
-    """Fully-qualified emoji sequences (UTS #51) for Java regexes.
+def emoji_pattern(qualified: bool = True) -> str:
+    """Emoji sequences (UTS #51) for Java regexes, by default fully-qualified ones.
 
     A look-ahead for the small class every emoji starts with comes first, so
     the scan skips ordinary text cheaply; see `emoji_alternatives`.
     """
-    first, body = _emoji_parts()
+    first, body = _emoji_parts(qualified)
     return rf"(?=[{first}])(?:{body})"
 
 
-def emoji_alternatives() -> str:
+def emoji_alternatives(qualified: bool = True) -> str:
     """The same emoji sequences without the look-ahead (for RE2 engines)."""
-    return _emoji_parts()[1]
+    return _emoji_parts(qualified)[1]
 
 
 @functools.cache
-def _emoji_parts() -> tuple[str, str]:
-    """Fully-qualified emoji sequences (UTS #51), leftmost and longest.
+def _emoji_parts(qualified: bool) -> tuple[str, str]:
+    """Emoji sequences (UTS #51), leftmost and longest.
 
     Built from the Unicode emoji properties of the installed `regex` module:
 
@@ -107,10 +107,12 @@ def _emoji_parts() -> tuple[str, str]:
       or a tag sequence (black flag, tag characters, cancel tag);
     * otherwise one element, optionally followed by ZWJ-joined elements, where
       an element is a modifier base with a skin tone, an emoji-presentation
-      character (optionally with U+FE0F) or a text-presentation emoji with
-      U+FE0F. Lone components (skin tones, regional indicators, U+FE0F,
-      U+20E3, digits, '#', '*') and text-presentation characters without
-      U+FE0F are not emoji.
+      character or a text-presentation emoji with U+FE0F.
+
+    Unless `qualified`, U+FE0F may be missing from these, and a skin tone or
+    hair style that belongs to none of them counts too. U+FE0F after an
+    emoji-presentation character changes nothing and is left out. Lone
+    regional indicators, U+20E3, digits, '#' and '*' are never emoji.
     """
     import regex
 
@@ -126,7 +128,8 @@ def _emoji_parts() -> tuple[str, str]:
     modifier_base = _class_of(base)
     skin = r"\x{1F3FB}-\x{1F3FF}"
     hair = r"\x{1F9B0}-\x{1F9B3}"
-    element = rf"(?:[{modifier_base}][{skin}]|[{presentation}]\x{{FE0F}}?|[{text}]\x{{FE0F}})"
+    selector = r"\x{FE0F}" if qualified else r"\x{FE0F}?"
+    element = rf"(?:[{modifier_base}][{skin}]|[{presentation}]|[{text}]{selector})"
     joined = rf"(?:{element}|[{hair}])"
     # Every emoji starts with a character of this small class; checking it
     # first lets the scan skip ordinary text without trying each alternative.
@@ -140,7 +143,8 @@ def _emoji_parts() -> tuple[str, str]:
     return first, (
         r"\x{1F3F4}[\x{E0020}-\x{E007E}]+\x{E007F}"
         r"|[\x{1F1E6}-\x{1F1FF}]{2}"
-        r"|[0-9#*]\x{FE0F}\x{20E3}"
+        rf"|[0-9#*]{selector}\x{{20E3}}"
         rf"|{element}(?:\x{{200D}}{joined})*"
+        + ("" if qualified else rf"|[{skin}{hair}]")
     )
 

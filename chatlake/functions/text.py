@@ -49,14 +49,14 @@ def link_host(link) -> Column:
     return F.lower(F.regexp_extract(_col(link), P.LINK_HOST, 1))
 
 
-def emoji_list(message) -> Column:
-    """Array of emoji occurrences (fully-qualified sequences), in order."""
-    return F.regexp_extract_all(_col(message), F.lit(P.emoji_pattern()), 0)
+def emoji_list(message, qualified: bool = True) -> Column:
+    """Array of emoji occurrences (by default fully-qualified sequences), in order."""
+    return F.regexp_extract_all(_col(message), F.lit(P.emoji_pattern(qualified)), 0)
 
 
-def distinct_emoji(message) -> Column:
+def distinct_emoji(message, qualified: bool = True) -> Column:
     """Distinct emoji of a message, in order of first appearance."""
-    return F.array_distinct(emoji_list(message))
+    return F.array_distinct(emoji_list(message, qualified))
 
 
 def is_media(message, marker: str = MEDIA_MARKER) -> Column:

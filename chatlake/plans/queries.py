@@ -215,7 +215,9 @@ def link_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emoji_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.emoji_counts(extract_emoji(spark, folder), EXPORT)
+    """Emoji of any qualification: a heart counts with and without U+FE0F, as two emoji."""
+    messages = stored_messages(messages_table(spark, folder), "message")
+    return E.emoji_counts(E.extract_emoji(messages, qualified=False), EXPORT)
 
 
 def emoji_counts_by_sender(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +226,7 @@ def emoji_counts_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_emoji_share(spark: SparkSession, folder: str) -> DataFrame:
-    return E.top_emoji_share(emoji_counts(spark, folder), EXPORT)
+    return E.top_emoji_share(E.emoji_counts(extract_emoji(spark, folder), EXPORT), EXPORT)
 
 
 def top_emoji_share_by_sender(spark: SparkSession, folder: str) -> DataFrame:

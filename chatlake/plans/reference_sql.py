@@ -19,6 +19,7 @@ TOKEN = _lit(P.TOKEN)
 LINK = _lit(P.LINK)
 LINK_HOST = _lit(P.LINK_HOST)
 EMOJI = _lit(P.emoji_alternatives())
+ANY_EMOJI = _lit(P.emoji_alternatives(qualified=False))
 TERM = _lit(P.TERM)
 DIGITS_ONLY = _lit(P.DIGITS_ONLY)
 TRIM = _lit(rf"^[{P.WHITE_SPACE}]+|[{P.WHITE_SPACE}]+$")
@@ -189,15 +190,16 @@ FROM ({EXTRACT_LINKS_SQL}) GROUP BY ALL
 """
 
 
-def _emoji_counts(group: str, source: str) -> str:
+def _emoji_counts(group: str, source: str, emoji: str = EMOJI) -> str:
     return f"""
 SELECT {group}, emoji, count(*) AS messages FROM (
-  SELECT DISTINCT {group}, seq, unnest(regexp_extract_all(message, {EMOJI})) AS emoji FROM {source})
+  SELECT DISTINCT {group}, seq, unnest(regexp_extract_all(message, {emoji})) AS emoji FROM {source})
 GROUP BY ALL
 """
 
 
-EMOJI_COUNTS_SQL = _emoji_counts("export_id", _M)
+EMOJI_COUNTS_SQL = _emoji_counts("export_id", _M, ANY_EMOJI)
+QUALIFIED_EMOJI_COUNTS_SQL = _emoji_counts("export_id", _M)
 EMOJI_COUNTS_BY_SENDER_SQL = _emoji_counts("export_id, sender", _PEOPLE)
 
 
@@ -211,7 +213,7 @@ FROM (SELECT {group}, emoji, messages AS count,
 """
 
 
-TOP_EMOJI_SHARE_SQL = _top_emoji("export_id", EMOJI_COUNTS_SQL)
+TOP_EMOJI_SHARE_SQL = _top_emoji("export_id", QUALIFIED_EMOJI_COUNTS_SQL)
 TOP_EMOJI_SHARE_BY_SENDER_SQL = _top_emoji("export_id, sender", EMOJI_COUNTS_BY_SENDER_SQL)
 
 READ_STOP_WORDS_SQL = f"""
@@ -534,7 +536,7 @@ BY_QUERY = {
     "cloud_terms_by_sender": CLOUD_TERMS_BY_SENDER_SQL,
     "stream_chat_stats": CHAT_STATS_SQL,
     "stream_monthly_timeline": MONTHLY_TIMELINE_SQL,
-    "stream_emoji_counts": EMOJI_COUNTS_SQL,
+    "stream_emoji_counts": QUALIFIED_EMOJI_COUNTS_SQL,
     "stream_top_senders": TOP_SENDERS_SQL,
     "stream_daily_active_senders_late": STREAM_DAILY_ACTIVE_SENDERS_LATE_SQL,
     "stream_ingest_exports": INGEST_EXPORTS_SQL,

@@ -59,7 +59,7 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
         "top_senders": S.top_senders(counts),
         "sender_share": S.sender_share(counts),
         "top_words": W.top_words(words, EXPORT),
-        "emoji_counts": emoji,
+        "emoji_counts": E.emoji_counts(E.extract_emoji(base, qualified=False), EXPORT),
         "top_emoji_share": E.top_emoji_share(emoji, EXPORT),
         "cloud_weights": CL.cloud_weights(unigrams, colloc, EXPORT),
     }

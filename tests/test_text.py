@@ -30,6 +30,9 @@ def test_emoji(spark):
     assert one(spark, X.distinct_emoji, "😂😂👍🏽👍") == ["😂", "👍🏽", "👍"]
     assert len(one(spark, X.emoji_list, "👨‍👩‍👧🇮🇳🇫🇷1️⃣❤️")) == 5
     assert one(spark, X.emoji_list, "123 # * ❤ © 🏽 ️") == []
+    assert one(spark, X.emoji_list, "\U0001f602\ufe0f\U0001f602") == ["\U0001f602"] * 2
+    loose = one(spark, lambda m: X.emoji_list(m, qualified=False), "\u2764 \u2764\ufe0f 1\u20e3 1 # \xa9 \U0001f3fd \U0001f602\ufe0f")
+    assert loose == ["\u2764", "\u2764\ufe0f", "1\u20e3", "\xa9", "\U0001f3fd", "\U0001f602"]
     assert one(spark, X.emoji_list, "🏳️‍🌈🤦🏻‍♀️©️") == ["🏳️‍🌈", "🤦🏻‍♀️", "©️"]
 
 
