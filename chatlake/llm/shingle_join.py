@@ -15,6 +15,7 @@ still apart, so no link between components is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,7 +68,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 def _bitmap(shingles: np.ndarray) -> bytes:
     """Parity of the shingles per bit. Two bitmaps differ in at most as many bits as their sets in shingles."""
-    bits = max(256, 1 << int(2 * len(shingles) - 1).bit_length())
+    bits = max(256, 1 << len(shingles).bit_length())
     return np.packbits(np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
@@ -161,6 +162,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long").distinct()
 
 
+def _shared_prefixes(groups: DataFrame, percent: int) -> DataFrame:
+    """`(grp, list, rows)`: the prefix shingles (`list`) each group may share with one of fitting size.
+
+    Sizes fall into bands, and sets similar enough lie at most three bands
+    apart. One bit per band, modulo 64, tells which sizes a list holds. A
+    group alone in its band with no band near it has no partner there.
+    """
+    band = F.floor(F.log("n") * (2 / math.log(100 / min(percent, 99)))).cast("int")
+    shared = groups.select("grp", "members", band.alias("band"), F.explode("prefix").alias("list"))
+    lists = shared.groupBy("list").agg(F.count("*").alias("groups"), F.sum("members").alias("rows"), F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
+    near = " | ".join(f"shiftleft(1L, band + {step})" for step in (-3, -2, -1, 1, 2, 3))
+    fits = F.expr(f"groups > bit_count(bands) OR (bands & ({near})) != 0")
+    return shared.join(lists.where("groups > 1"), "list").where(fits).select("grp", "list", "rows")
+
+
 def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
 
@@ -176,11 +192,9 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     first = signed.where("n > 0 and doc_id is not null").groupBy("same").agg(F.min(F.struct("doc_id", "n", "grp", "prefix", "bits")).alias("s"))
     first = stage(first.select("same", F.col("s.doc_id").alias("doc"), "s.n", "s.grp", "s.prefix", "s.bits"))
 
-    groups = first.groupBy("grp").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    shared = groups.select("grp", "members", F.explode("prefix").alias("list"))
-    crowded = shared.groupBy("list").agg(F.count("*").alias("groups"), F.sum("members").alias("rows")).where("groups > 1")
+    groups = first.groupBy("grp").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.count("*").alias("members"))
     own = groups.where("members > 1").select("grp", F.col("grp").alias("list"), F.col("members").alias("rows"))
-    lists = shared.join(crowded, "list").select("grp", "list", "rows").union(own)
+    lists = _shared_prefixes(groups, percent).union(own)
     # Long lists are split: each member goes to one slot, and slots meet in pairs.
     slots = F.ceil(F.col("rows") / LIST_ROWS)
     slot = F.pmod(F.xxhash64("doc"), slots)

@@ -169,3 +169,28 @@ def test_empty_tables_give_empty_results(spark):
         language.identified(empty, language.fit(empty)),
     ):
         assert result.collect() == []
+
+
+def _linked(rows, percent):
+    """Smallest id reachable from each text by links of at least `percent`."""
+    sets = {i: {tuple(t.split()[k : k + 3]) for k in range(max(1, len(t.split()) - 2))} for i, t in rows}
+    root = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
+def test_near_copies_of_all_sizes_and_limits(spark):
+    rng = random.Random(11)
+    texts = []
+    for size in (3, 9, 12, 21, 40, 90, 200, 700):
+        base = [f"w{rng.randrange(30 if size < 50 else 4000)}" for _ in range(size)]
+        texts += [" ".join(base[: size - cut]) for cut in (0, size // 30, size // 11, size // 9, size // 4)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (60, 90, 100):
+        found = {r.doc_id: r.component_id for r in shingle_join.near_copies(docs, percent=percent).collect()}
+        assert found == _linked(rows, percent)
