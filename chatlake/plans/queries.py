@@ -16,6 +16,7 @@ from chatlake.functions import text as X
 from chatlake.operators import activity as A
 from chatlake.operators import approx as AP
 from chatlake.operators import cloud as CL
+from chatlake.operators import conversations as CV
 from chatlake.operators import entities as E
 from chatlake.operators import history as H
 from chatlake.operators import parse as PA
@@ -270,6 +271,10 @@ def cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
     return CL.cloud_weights(uni, colloc, EXPORT)
 
 
+def conversation_starters(spark: SparkSession, folder: str) -> DataFrame:
+    return CV.conversation_starters(without_notifications(stored_messages(messages_table(spark, folder), "sender", "ts")))
+
+
 # ---- de-duplicated history -----------------------------------------------
 
 

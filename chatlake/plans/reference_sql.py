@@ -310,6 +310,15 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INT) AS rank, word,
 ORDER BY rank LIMIT 100
 """
 
+CONVERSATION_STARTERS_SQL = """
+WITH m AS (SELECT DISTINCT export_id, seq, ts, sender FROM chat_messages WHERE ts IS NOT NULL AND sender <> 'group_notification'),
+g AS (SELECT *, epoch(ts - lag(ts) OVER w) AS gap, lag(sender) OVER w AS last_sender FROM m WINDOW w AS (PARTITION BY export_id ORDER BY ts, seq)),
+r AS (SELECT *, gap IS NULL OR gap > 21600 AS starts, gap <= 21600 AND sender <> last_sender AS replies FROM g)
+SELECT export_id, sender, count(*) AS messages, count(*) FILTER (starts) AS started, count(*) FILTER (replies) AS replies,
+       median(gap / 60) FILTER (replies) AS median_reply_minutes
+FROM r GROUP BY export_id, sender
+"""
+
 GLOBAL_EMOJI_COUNTS_SQL = f"""
 SELECT emoji, count(*) AS messages, count(DISTINCT chat_id) AS chats FROM (
   SELECT DISTINCT chat_id, ts_raw, sender, message, occurrence, unnest(regexp_extract_all(message, {EMOJI})) AS emoji
@@ -520,6 +529,7 @@ BY_QUERY = {
     "chat_history_monthly_timeline": CHAT_HISTORY_MONTHLY_TIMELINE_SQL,
     "chat_leaderboard": CHAT_LEADERBOARD_SQL,
     "global_top_words": GLOBAL_TOP_WORDS_SQL,
+    "conversation_starters": CONVERSATION_STARTERS_SQL,
     "global_emoji_counts": GLOBAL_EMOJI_COUNTS_SQL,
     "global_monthly_volume": GLOBAL_MONTHLY_VOLUME_SQL,
     "daily_active_senders": DAILY_ACTIVE_SENDERS_SQL,

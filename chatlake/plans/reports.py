@@ -88,10 +88,6 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame,
     }
 
 
-#: Written for drawing word clouds, but not listed among the report's tables.
-DRAWN_TABLES = ("cloud_weights", "cloud_weights_by_sender")
-
-
 def _run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     out = new_run_dir(spark, name)
     stage = ST.table_stager(spark, f"{name}-work")
@@ -101,8 +97,7 @@ def _run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     # The tables are independent jobs over the same checkpointed base; a few
     # are submitted at once so small jobs keep all executors busy.
     with ThreadPoolExecutor(max_workers=REPORT_PARALLEL_JOBS) as pool:
-        counts = pool.map(lambda item: (item[0], ST.write_table(item[1], f"{out}/{item[0]}")), tables.items())
-        rows = [row for row in counts if row[0] not in DRAWN_TABLES]
+        rows = list(pool.map(lambda item: (item[0], ST.write_table(item[1], f"{out}/{item[0]}")), tables.items()))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

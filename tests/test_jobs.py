@@ -50,14 +50,16 @@ def test_chat_report_counts(spark, folder):
     assert got["chat_stats"] == q.chat_stats(spark, folder).count()
     assert got["top_words"] == q.top_words(spark, folder).count()
     assert got["activity_heatmap"] == q.activity_heatmap(spark, folder).count()
-    assert len(got) == 11 and "cloud_weights" not in got
+    assert got["cloud_weights"] == q.cloud_weights(spark, folder).count()
+    assert got["emoji_counts"] == q.emoji_counts(spark, folder).count()
+    assert len(got) == 12
 
 
 def test_sender_report_counts(spark, folder):
     got = {r.table_name: r.rows for r in reports.sender_report(spark, folder).collect()}
     assert got["top_words_by_sender"] == q.top_words_by_sender(spark, folder).count()
     assert got["weekday_activity_by_sender"] == q.weekday_activity_by_sender(spark, folder).count()
-    assert len(got) == 9
+    assert len(got) == 10 and "cloud_weights_by_sender" in got
 
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
