@@ -15,6 +15,9 @@ from chatlake.llm import bpe, mixing, private_data, shingle_join, toxicity
 from chatlake.session import new_run_dir
 from chatlake.sources.tables import table_path
 
+#: Words per shingle, and the per cent of their shingles that near copies have in common.
+COPY_WIDTH, COPY_PERCENT = 5, 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels of `folder`, lets pass."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    copies = shingle_join.near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
+    copies = shingle_join.near_copies(docs, width=COPY_WIDTH, percent=COPY_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
