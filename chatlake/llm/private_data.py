@@ -164,16 +164,21 @@ def with_spans(docs: DataFrame, model: dict[str, float], text: str = "text") ->
 def redacted(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
     """`docs` with every span of personal data in column `text` replaced by its kind, as in `<EMAIL>`.
 
-    Where spans overlap, the first counts. All columns are kept.
+    Spans that overlap are replaced as one, by the kind of the first. All columns are kept.
     """
     none = F.array().cast("array<struct<start:long,stop:long,kind:string>>")
 
-    def apart(done: Column, s: Column) -> Column:
-        last = F.coalesce(F.try_element_at(done, F.lit(-1))["stop"], F.lit(0))
-        return F.when(s["start"] >= last, F.concat(done, F.array(F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))).otherwise(done)
+    def span(start: Column, stop: Column, kind: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), stop.alias("stop"), kind.alias("kind")))
+
+    def joined(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), span(last["start"], s["stop"], last["kind"]))
+        apart = s["start"] >= F.coalesce(last["stop"], F.lit(0))
+        return F.when(apart, F.concat(done, span(s["start"], s["stop"], s["kind"]))).when(s["stop"] > last["stop"], longer).otherwise(done)
 
     column = F.col(f"`{text}`")
-    marked = with_spans(docs.select(F.struct("*").alias("row"), column.alias("text")), model).withColumn("spans", F.aggregate("spans", none, apart))
+    marked = with_spans(docs.select(F.struct("*").alias("row"), column.alias("text")), model).withColumn("spans", F.aggregate("spans", none, joined))
 
     def before(i: Column) -> Column:
         return F.when(i == 0, F.lit(0)).otherwise(F.get("spans", i - 1)["stop"]).cast("int")

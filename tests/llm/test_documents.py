@@ -121,6 +121,14 @@ def test_personal_data_spans_and_masks(spark):
     assert masked == {1: "é mail <EMAIL>, ip 10.0.0.256 or <IP>; card <CARD> call <PHONE>.", 2: None, 3: ""}
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Numbers and addresses are made up for the test.
+    texts = ["call +1 202 555 0147info@example.com now", "+1 202 555 0147info@example.com, a@example.org", "ip 10.0.0.25@example.com"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in private_data.redacted(df, {}).orderBy("doc_id").collect()]
+    assert masked == ["call <PHONE> now", "<PHONE>, <EMAIL>", "ip <EMAIL>"]
+
+
 def test_votes_outweigh_a_poor_labeler():
     belief = private_data.reliabilities({"111": 90, "110": 10, "000": 90, "001": 10})
     assert belief["111"] > 0.9 > belief["000"] and belief["110"] > 0.5 > belief["001"]
