@@ -23,6 +23,8 @@ from chatlake.llm.words import hashed_words, slices, windows
 
 WIDTH = 13
 BLOCK_WINDOWS = 1 << 21
+#: Windows that one part holds at most, on average. A part is compared in memory.
+PART_WINDOWS = 1 << 23
 _BLOCK = pa.schema([("part", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("hashes", pa.binary())])
 
 
@@ -47,12 +49,19 @@ def _dealt(part: np.ndarray, known: bool, docs: np.ndarray, hashes: np.ndarray)
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _BLOCK, strict=True)], schema=_BLOCK)
 
 
+def part_count(docs: DataFrame) -> int:
+    """Parts to deal the windows of `docs` (text) into: more for more text, so that no part outgrows a task."""
+    # A word and the space after it take two bytes or more.
+    windows_at_most = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-windows_at_most // PART_WINDOWS))
+
+
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document (doc_id) the hashes of its windows that a smaller doc_id has too.
 
     `found` holds them as packed 64-bit numbers. Documents without any are left out.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(docs)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, size = [], [], 0

@@ -31,6 +31,8 @@ WIDTH, PERCENT = 3, 90
 #: Cells of the sketch that orders shingles by how often they occur. Its size is fixed.
 CELLS, CHUNK = 1 << 20, 1 << 14
 LIST_ROWS = 4096
+#: Bytes of candidate lists that are searched together at most, on average.
+BUNDLE_BYTES = 1 << 25
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -121,9 +123,16 @@ def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: b
             yield from ((int(docs[i]), int(docs[j])) for j in close)
 
 
+def bundled(lists: DataFrame) -> DataFrame:
+    """`lists` (list, n) with the bundle of each list: more for more rows, so that no bundle outgrows a task."""
+    # A bitmap takes 32 bytes or up to a quarter of the set's size, the other columns 32.
+    size = lists.agg(F.sum(F.greatest(F.lit(32), F.col("n") / 4) + 32)).first()[0] or 0
+    bundles = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUNDLE_BYTES))
+    return lists.withColumn("bundle", F.pmod("list", F.lit(bundles)))
+
+
 def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs (a, b), a < b, from rows (list, doc, n, part, bits) of all lists."""
-    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Distinct pairs (a, b), a < b, from rows (bundle, list, doc, n, part, bits) of all lists."""
 
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by([("list", "ascending"), ("n", "ascending"), ("doc", "ascending")])
@@ -137,7 +146,7 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
             start = stop
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return lists.groupBy(F.pmod("list", F.lit(tasks)).alias("task")).applyInArrow(lambda t: pairs(t), "a long, b long").where("a != b").distinct()
+    return lists.groupBy("bundle").applyInArrow(lambda t: pairs(t), "a long, b long").where("a != b").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -200,14 +209,14 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     slot = F.pmod(F.xxhash64("doc"), slots)
     meets = F.transform(F.sequence(F.lit(0).cast("long"), slots - 1), lambda other: F.xxhash64("list", F.least(slot, other), F.greatest(slot, other)))
     lists = lists.join(first.select("grp", "doc", "n", "bits"), "grp")
-    lists = stage(lists.select(F.explode(F.when(slots > 1, meets).otherwise(F.array("list"))).alias("list"), "doc", "n", "bits"))
+    lists = bundled(stage(lists.select(F.explode(F.when(slots > 1, meets).otherwise(F.array("list"))).alias("list"), "doc", "n", "bits")))
 
     # The row number serves as part: to begin with, every document stands alone.
     tried = stage(_candidates(lists.withColumn("part", F.col("doc")), percent, every=False))
     links = stage(_verified(tried, docs, width, percent))
     roots = components(links)
     if links.count() < tried.count():
-        parted = lists.join(roots, F.col("doc") == F.col("node"), "left").select("list", "doc", "n", "bits", F.coalesce("root", "doc").alias("part"))
+        parted = lists.join(roots, F.col("doc") == F.col("node"), "left").select("bundle", "list", "doc", "n", "bits", F.coalesce("root", "doc").alias("part"))
         missed = stage(_candidates(parted, percent, every=True).join(tried, ["a", "b"], "left_anti"))
         roots = components(links.union(_verified(missed, docs, width, percent)))
     classes = first.join(roots, F.col("doc") == F.col("node"), "left").select("same", F.coalesce("root", "doc").alias("component"))

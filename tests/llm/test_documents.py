@@ -56,6 +56,18 @@ def test_removed_passages_match_brute_force(spark, rows):
     assert sorted(((r.doc_id, r.n_words, r.kept) for r in found), key=repr) == sorted(expected, key=repr)
 
 
+def test_groups_held_in_memory_do_not_grow_with_the_input(spark, rows, monkeypatch):
+    monkeypatch.setattr(passages, "PART_WINDOWS", 50)
+    monkeypatch.setattr(shingle_join, "BUNDLE_BYTES", 6400)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    n_windows = sum(max(0, len(WORD.findall(text or "")) - 12) for _, text, *_ in rows)
+    assert n_windows / passages.part_count(docs) <= 50
+    lists = spark.range(20_000).selectExpr("xxhash64(id div 2) AS list", "id AS doc", "100L AS n")
+    assert max(r["count"] for r in shingle_join.bundled(lists).groupBy("bundle").count().collect()) < 200
+    test_removed_passages_match_brute_force(spark, rows)
+    test_near_copies_match_brute_force(spark, rows)
+
+
 def test_near_copies_match_brute_force(spark, rows):
     sets = {}
     for i, text, *_ in rows:
