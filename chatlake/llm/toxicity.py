@@ -33,6 +33,8 @@ WINDOW_CHARS = 40
 QUOTED, MISSPELLED = 0.25, 0.8
 _WORD = re.compile(r"[^\W_]+")
 _QUOTE = re.compile("[\"“”„«»‘’]")
+#: The same sign as a closing quotation mark, but within a word.
+_APOSTROPHE = re.compile(r"(?<=[^\W\d_])’(?=[^\W\d_])")
 _SEEN = 300_000
 
 
@@ -107,6 +109,7 @@ class Lexicon:
         found = self.matches(text)
         total = 0.0
         if found:
+            text = _APOSTROPHE.sub("'", text)
             for m in _WORD.finditer(text):
                 if weight := found.get(m[0]):
                     before, after = text[max(0, m.start() - WINDOW_CHARS) : m.start()], text[m.end() : m.end() + WINDOW_CHARS]

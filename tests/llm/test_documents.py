@@ -154,6 +154,12 @@ def test_lexicon_finds_misspellings_but_not_ordinary_words():
     assert lexicon.evidence('he said "rotten" again') < lexicon.evidence("he said rotten again")
 
 
+def test_apostrophes_are_no_quotation_marks():
+    lexicon = toxicity.Lexicon({"rotten": 5.0})
+    assert lexicon.evidence("you’re a rotten liar and don’t know it") == 5.0
+    assert lexicon.evidence("l’rotten, n’est-ce pas’") == 5.0 > lexicon.evidence("he’s ‘rotten’ again")
+
+
 def test_toxicity_and_language_on_held_out_rows(spark):
     # Invented words stand for insults and for two languages.
     chance = random.Random(5)
