@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm import archive, bpe, language, mixing, passages, private_data, shingle_join, toxicity, vectors
+from chatlake.llm import archive, bpe, collocations, credentials, language, mixing, passages, private_data, shingle_join, toxicity, vectors
 from chatlake.llm.sampling import held_out
 from chatlake.session import new_run_dir
 from chatlake.sources.tables import table_path
@@ -90,3 +90,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix weighted by source takes."""
     docs = mixing.mixed(_table(spark, folder, "documents"))
     return docs.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = credentials.secrets(_table(spark, folder, "documents")).withColumn("base", F.filter("spans", lambda s: s["base"]))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
