@@ -1,4 +1,4 @@
-"""Reading the time of an export message header, day first."""
+"""Reading the time of an export message header."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ def raw_header(header) -> Column:
     return F.translate(_col(header), "\u202f", " ")
 
 
-def header_ts(header) -> Column:
-    """Day-first wall-clock time of a header, or null.
+def header_ts(header, month_first: bool = False) -> Column:
+    """Wall-clock time of a header, or null; the day comes before the month unless `month_first`.
 
     d/M/yy on a 12-hour clock with year 2000 + yy. A header without a year, an
     hour outside 1-12, a minute above 59 or an impossible date gives null.
@@ -28,7 +28,8 @@ def header_ts(header) -> Column:
     def part(i):
         return F.try_to_number(F.regexp_extract(h, P.HEADER_PARTS, i), F.lit("99")).cast("int")
 
-    day, month, yy, hour12, minute = part(1), part(2), part(3), part(4), part(5)
+    day, month = (part(2), part(1)) if month_first else (part(1), part(2))
+    yy, hour12, minute = part(3), part(4), part(5)
     pm = F.lower(F.regexp_extract(h, P.HEADER_PARTS, 6)) == "p"
     has_year = F.regexp_extract(h, P.HEADER_PARTS, 3) != ""
     hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)

@@ -82,23 +82,16 @@ def _class_of(predicate) -> str:
     return "".join(parts)
 
 
-def emoji_pattern(qualified: bool = True) -> str:
-    """Emoji sequences (UTS #51) for Java regexes, by default fully-qualified ones.
+def emoji_alternatives(qualified: bool = True) -> str:
+    """Emoji sequences (UTS #51) by the properties of their characters, by default fully-qualified ones.
 
-    A look-ahead for the small class every emoji starts with comes first, so
-    the scan skips ordinary text cheaply; see `emoji_alternatives`.
+    This states the rules of well-formed sequences for RE2 engines; `functions.emoji` has those in use.
     """
-    first, body = _emoji_parts(qualified)
-    return rf"(?=[{first}])(?:{body})"
-
-
-def emoji_alternatives(qualified: bool = True) -> str:
-    """The same emoji sequences without the look-ahead (for RE2 engines)."""
-    return _emoji_parts(qualified)[1]
+    return _emoji_parts(qualified)
 
 
 @functools.cache
-def _emoji_parts(qualified: bool) -> tuple[str, str]:
+def _emoji_parts(qualified: bool) -> str:
     """Emoji sequences (UTS #51), leftmost and longest.
 
     Built from the Unicode emoji properties of the installed `regex` module:
@@ -131,16 +124,7 @@ def _emoji_parts(qualified: bool) -> tuple[str, str]:
     selector = r"\x{FE0F}" if qualified else r"\x{FE0F}?"
     element = rf"(?:[{modifier_base}][{skin}]|[{presentation}]|[{text}]{selector})"
     joined = rf"(?:{element}|[{hair}])"
-    # Every emoji starts with a character of this small class; checking it
-    # first lets the scan skip ordinary text without trying each alternative.
-    first = r"0-9#*\x{A9}\x{AE}\x{203C}-\x{3299}\x{1F000}-\x{1FAFF}"
-
-    def in_first(cp):
-        return chr(cp) in "0123456789#*\xa9\xae" or 0x203C <= cp <= 0x3299 or 0x1F000 <= cp <= 0x1FAFF
-
-    starters = (cp for cp in range(0x20000) if base(cp) or (emoji(cp) and not comp(cp)))
-    assert all(in_first(cp) for cp in starters)
-    return first, (
+    return (
         r"\x{1F3F4}[\x{E0020}-\x{E007E}]+\x{E007F}"
         r"|[\x{1F1E6}-\x{1F1FF}]{2}"
         rf"|[0-9#*]{selector}\x{{20E3}}"

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatlake.functions import patterns as P
+from chatlake.functions.emoji import emoji_pattern
 
 MEDIA_MARKER = "<Media omitted>"
 NOTIFICATION = "group_notification"
@@ -51,7 +52,7 @@ def link_host(link) -> Column:
 
 def emoji_list(message, qualified: bool = True) -> Column:
     """Array of emoji occurrences (by default fully-qualified sequences), in order."""
-    return F.regexp_extract_all(_col(message), F.lit(P.emoji_pattern(qualified)), 0)
+    return F.regexp_extract_all(_col(message), F.lit(emoji_pattern(qualified)), 0)
 
 
 def distinct_emoji(message, qualified: bool = True) -> Column:

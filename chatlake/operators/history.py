@@ -20,6 +20,9 @@ from chatlake.operators.common import top_k, without_media, without_notification
 MESSAGE_KEY = ["chat_id", "ts_raw", "sender", "message"]
 HISTORY_KEY = MESSAGE_KEY + ["occurrence"]
 
+#: A notice that someone was added or removed, and the name after it.
+NOTICE = r"(?s)^.*? (added|removed) (.*)\z"
+
 
 def number_occurrences(rows: DataFrame, export: str = "export_id", order: str = "seq") -> DataFrame:
     """Add `occurrence`: rank of each message among equal ones of its export.
@@ -153,3 +156,42 @@ def global_emoji_counts(history: DataFrame) -> DataFrame:
     return per_chat.groupBy("emoji").agg(
         F.sum("n").cast("long").alias("messages"), F.count(F.lit(1)).alias("chats")
     )
+
+
+def group_members(history: DataFrame) -> DataFrame:
+    """Who belongs to each chat, from `history` (chat_id, sender, message, ts).
+
+    Notices name people: all after the first ' added ' or ' removed ', or all before a
+    final ' left'. Writing and being added mean to be in the chat, the other two to be
+    out of it; the later one counts, and `in_chat` is null if no time is known.
+    """
+    notice, text = X.is_notification("sender"), F.col("message")
+    act = F.regexp_extract(text, NOTICE, 1)
+    left = (act == "") & text.endswith(" left")
+    named = F.when(act != "", F.regexp_extract(text, NOTICE, 2)).when(left, F.substr(text, F.lit(1), F.length(text) - 5))
+    rows = history.select(
+        "chat_id", F.when(notice, F.nullif(named, F.lit(""))).otherwise(F.col("sender")).alias("member"), (~notice).alias("wrote"),
+        F.when(~notice | (act == "added"), F.col("ts")).alias("in_ts"), F.when(notice & (left | (act == "removed")), F.col("ts")).alias("out_ts"),
+    )
+    members = rows.where("member IS NOT NULL").groupBy("chat_id", "member").agg(
+        F.count_if("wrote").alias("messages"), F.max("in_ts").alias("last_in_ts"), F.max("out_ts").alias("last_out_ts")
+    )
+    known = F.coalesce("last_in_ts", "last_out_ts").isNotNull()
+    return members.withColumn("in_chat", F.when(known, F.col("last_out_ts").isNull() | F.coalesce(F.col("last_in_ts") >= F.col("last_out_ts"), F.lit(False))))
+
+
+def member_retention(history: DataFrame) -> DataFrame:
+    """Per month in which members first wrote, how many still write some months later.
+
+    A member is a sender of one chat. Only a member's distinct months are gathered, which are few.
+    """
+    month = (F.year("ts") * 12 + F.month("ts") - 1).alias("month")
+    written = without_notifications(history.where("ts IS NOT NULL")).groupBy("chat_id", "sender").agg(F.collect_set(month).alias("months"))
+    first = F.array_min("months")
+    active = written.select(first.alias("first"), F.explode("months").alias("month")).groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+    active = active.agg(F.count("*").alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return active.select(
+        F.floor(F.col("first") / 12).cast("int").alias("year"), (F.col("first") % 12 + 1).alias("month_num"), "months_since",
+        size.alias("cohort_size"), "active", (F.col("active") / size).alias("retention"),
+    )

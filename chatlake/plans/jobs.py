@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions import calendar as C
+from chatlake.functions.text import NOTIFICATION
 from chatlake.operators import history as H
 from chatlake.operators import parse as PA
 from chatlake.plans import storage as ST
 from chatlake.plans.queries import exports_table, lines_table, messages_table
 from chatlake.session import new_run_dir
+from chatlake.sources.files import named_exports, read_export_files
 
 HISTORY_COLUMNS = ["chat_id", "ts_raw", "sender", "message", "occurrence", "ts", "first_loaded_at", "export_count"]
 
@@ -40,6 +42,36 @@ def store_parsed_exports(spark: SparkSession, exports: DataFrame, out: str) -> D
     return spark.read.parquet(f"{out}/messages")
 
 
+def ingest_export_files(spark: SparkSession, uploads: str, out: str) -> DataFrame:
+    """Parse the export files under `uploads`, store their messages and report on every file.
+
+    Files are named as in `sources.files.FILE_NAME`. Writes `out/messages`
+    partitioned by month of ts, `out/audit` and `out/quarantine`. A rerun
+    replaces the rows of the same exports and leaves all others. Only files
+    with status 'ok' give messages; 'empty', 'invalid' (not UTF-8) and 'no_header' ones
+    go to quarantine. Returns the audit rows of these files.
+    """
+    stage = ST.table_stager(spark, "export_files")
+    files = named_exports(read_export_files(spark, uploads))
+    parsed = PA.parse_exports(files.where("valid_utf8"))
+    messages = stage(ST.with_month(parsed.select(*PA.MESSAGE_COLUMNS, *C.calendar_columns("ts"))))
+    ST.replace_exports(spark, messages, f"{out}/messages", files)
+    people = F.when(F.col("sender") != NOTIFICATION, F.col("sender"))
+    counts = messages.groupBy("export_id").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("ts").isNull()).alias("unparsed"),
+        F.count_distinct(people).alias("participants"), F.sum(F.length("message")).alias("chars"),
+    )
+    status = F.when(F.col("bytes") == 0, "empty").when(~F.col("valid_utf8"), "invalid").when(F.col("messages").isNull(), "no_header").otherwise("ok")
+    numbers = ["messages", "unparsed", "participants", "chars"]
+    audit = files.join(counts, "export_id", "left").select(
+        "export_id", "chat_id", status.alias("status"), *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers)
+    )
+    audit = stage(audit)
+    ST.replace_rows(spark, audit, f"{out}/audit", audit)
+    ST.replace_rows(spark, audit.where("status != 'ok'").select("export_id", "chat_id", "status"), f"{out}/quarantine", audit)
+    return audit
+
+
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "ingest_exports")
     stored = store_parsed_exports(spark, exports_table(spark, folder), out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions import text as X
 from chatlake.functions.headers import header_ts
 from chatlake.operators import history as H
 from chatlake.operators import parse as PA
@@ -61,19 +62,21 @@ def create_history_table(chat_messages: DataFrame, path: str) -> None:
     ST.by_month(ST.with_month(history)).write.mode("overwrite").partitionBy(ST.MONTH).parquet(path)
 
 
-def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
-    """Append the history keys of `uploads` (parsed exports) that `path` lacks.
+def new_messages(spark: SparkSession, uploads: DataFrame, path: str) -> DataFrame:
+    """The history keys of `uploads` (parsed exports) that the history at `path` lacks, stored.
 
     Only the month partitions the uploads touch are read: ts is the day-first
-    reading of ts_raw on both sides, so a key always lives in one month. Returns the number of rows added.
+    reading of ts_raw on both sides, so a key always lives in one month.
     """
     keys = ST.with_month(uploads.select(*H.HISTORY_KEY, "ts").distinct())
-    months = ST.months_of(keys)
-    if not months:
-        return 0
-    stored = ST.read_months(spark, path, months).select(ST.MONTH, *H.HISTORY_KEY)
+    stored = ST.read_months(spark, path, ST.months_of(keys)).select(ST.MONTH, *H.HISTORY_KEY)
     new = keys.join(stored, [ST.MONTH, *H.HISTORY_KEY], "left_anti").withColumn("in_history", F.lit(False))
-    new = ST.table_stager(spark, "merge")(new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH))
+    return ST.table_stager(spark, "merge")(new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH))
+
+
+def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:
+    """Append the messages of `uploads` (parsed exports) that `path` lacks; returns their number."""
+    new = new_messages(spark, uploads, path)
     added = new.count()
     if added:
         ST.by_month(new).write.mode("append").partitionBy(ST.MONTH).parquet(path)
@@ -95,3 +98,48 @@ def merge_exports_into_history(spark: SparkSession, folder: str) -> DataFrame:
     merge_uploads(spark, uploads, f"{out}/history")
     uploads.unpersist()
     return spark.read.parquet(f"{out}/history").select(*MERGED_COLUMNS)
+
+
+MONTH_FIGURES = ["chat_id", "year", "month_num", "messages", "new_messages", "senders", "words", "media", "links"]
+
+
+def month_figures(history: DataFrame) -> DataFrame:
+    """Monthly figures of every chat in `history` (history key, ts, in_history), with `ts_month`."""
+    month = [F.year("ts").alias("year"), F.month("ts").alias("month_num")]
+    per_sender = history.where("ts IS NOT NULL").groupBy("chat_id", *month, ST.MONTH, "sender").agg(
+        F.count("*").alias("messages"), F.count_if(~F.col("in_history")).alias("new_messages"),
+        F.sum(X.token_count("message")).alias("words"), F.count_if(X.is_media("message")).alias("media"), F.sum(X.link_count("message")).alias("links"),
+    )
+    sums = {c: F.sum(c) for c in ("messages", "new_messages", "words", "media", "links")} | {"senders": F.count_if(~X.is_notification("sender"))}
+    return per_sender.groupBy("chat_id", "year", "month_num", ST.MONTH).agg(*(sums[c].alias(c) for c in MONTH_FIGURES[3:]))
+
+
+def refresh_months(spark: SparkSession, uploads: DataFrame, history: str, figures: str) -> int:
+    """Merge `uploads` (parsed exports) into `history` and update the stored monthly `figures`.
+
+    Only chats and months with new messages are counted again, and only months
+    that have such a chat are written. The figures are stored before the
+    messages, so a run that breaks off in between is completed by the next.
+    Returns the number of new messages.
+    """
+    new = new_messages(spark, uploads, history)
+    added = new.count()
+    if not added:
+        return 0
+    changed = new.where("ts IS NOT NULL").select("chat_id", ST.MONTH).distinct()
+    months = ST.months_of(changed)
+    touched = ST.read_months(spark, history, months).join(changed, ["chat_id", ST.MONTH], "left_semi")
+    counted = month_figures(touched.unionByName(new.where("ts IS NOT NULL")))
+    others = ST.read_months(spark, figures, months).join(changed, ["chat_id", ST.MONTH], "left_anti")
+    ST.overwrite_months(ST.table_stager(spark, "figures")(counted.unionByName(others)), figures)
+    ST.by_month(new).write.mode("append").partitionBy(ST.MONTH).parquet(history)
+    return added
+
+
+def refresh_chat_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures of every chat after all uploads are merged into its stored history."""
+    out = new_run_dir(spark, "refresh_chat_months")
+    create_history_table(messages_table(spark, folder), f"{out}/history")
+    ST.by_month(month_figures(spark.read.parquet(f"{out}/history"))).write.partitionBy(ST.MONTH).parquet(f"{out}/figures")
+    refresh_months(spark, upload_keys(exports_table(spark, folder)), f"{out}/history", f"{out}/figures")
+    return spark.read.parquet(f"{out}/figures").select(*MONTH_FIGURES)

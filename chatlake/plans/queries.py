@@ -245,36 +245,45 @@ def _cloud_stop(spark, folder) -> DataFrame:
     return W.stop_list(stop_table(spark, folder), "cloud")
 
 
-def _cloud(spark, folder, keep, by):
-    """(unigrams, collocations) of the word clouds, from one stored pair table."""
-    pairs = table_stager(spark, "cloud")(CL.term_pairs(_terms(spark, folder, keep), by))
+def _cloud(spark, folder, by):
+    """(unigrams, collocations) of the word clouds, from stored tables of terms and pairs."""
+    stage = table_stager(spark, "cloud")
+    pairs = stage(CL.term_pairs(stage(_terms(spark, folder, [*by, "seq"])), by))
     return CL.cloud_model(pairs, _cloud_stop(spark, folder), by)
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = CL.term_pairs(_terms(spark, folder, ["export_id", "seq"]), EXPORT)
-    return CL.cloud_terms(pairs, _cloud_stop(spark, folder), EXPORT)
+    counts = CL.term_counts(_terms(spark, folder, EXPORT), EXPORT)
+    return CL.cloud_terms(counts, _cloud_stop(spark, folder), EXPORT)
 
 
 def cloud_terms_by_sender(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = CL.term_pairs(_terms(spark, folder, ["export_id", "sender", "seq"]), EXPORT_SENDER)
-    return CL.cloud_terms(pairs, _cloud_stop(spark, folder), EXPORT_SENDER)
+    counts = CL.term_counts(_terms(spark, folder, EXPORT_SENDER), EXPORT_SENDER)
+    return CL.cloud_terms(counts, _cloud_stop(spark, folder), EXPORT_SENDER)
 
 
 def cloud_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    _, colloc = _cloud(spark, folder, ["export_id", "seq"], EXPORT)
+    _, colloc = _cloud(spark, folder, EXPORT)
     return colloc.select("export_id", "term", "count", "score")
 
 
 def cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
-    uni, colloc = _cloud(spark, folder, ["export_id", "seq"], EXPORT)
-    return CL.cloud_weights(uni, colloc, EXPORT)
+    return CL.cloud_weights(*_cloud(spark, folder, EXPORT), EXPORT)
+
+
+def cloud_weights_by_sender(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms and weights of every sender's own word cloud, from that sender's text alone."""
+    return CL.cloud_weights(*_cloud(spark, folder, EXPORT_SENDER), EXPORT_SENDER).select(*EXPORT_SENDER, "term", "count", "weight")
 
 
 def conversation_starters(spark: SparkSession, folder: str) -> DataFrame:
     return CV.conversation_starters(without_notifications(stored_messages(messages_table(spark, folder), "sender", "ts")))
 
 
+def reply_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return CV.reply_influence(without_notifications(stored_messages(messages_table(spark, folder), "sender", "ts")))
+
+
 # ---- de-duplicated history -----------------------------------------------
 
 
@@ -311,6 +320,14 @@ def daily_active_senders(spark: SparkSession, folder: str) -> DataFrame:
     return H.daily_active_senders(_history(spark, folder))
 
 
+def group_members(spark: SparkSession, folder: str) -> DataFrame:
+    return H.group_members(_history(spark, folder))
+
+
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return H.member_retention(_history(spark, folder))
+
+
 def sender_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return H.sender_first_last_seen(_history(spark, folder))
 

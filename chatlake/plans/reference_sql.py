@@ -347,13 +347,13 @@ FROM {_HISTORY} WHERE sender <> 'group_notification' GROUP BY ALL
 # ---- parsing uploaded exports ----------------------------------------------
 
 
-def _header_ts(h: str) -> str:
-    """Day-first time of header `h`, or NULL (year 2000+yy, 12-hour clock)."""
+def _header_ts(h: str, month_first: bool = False) -> str:
+    """Time of header `h`, or NULL (year 2000+yy, 12-hour clock)."""
 
     def part(i):
         return f"try_cast(nullif(regexp_extract({h}, {HEADER_PARTS}, {i}), '') AS INT)"
 
-    d, m, y, hh, mi = (part(i) for i in range(1, 6))
+    d, m, y, hh, mi = (part(i) for i in ((2, 1, 3, 4, 5) if month_first else range(1, 6)))
     pm = f"lower(regexp_extract({h}, {HEADER_PARTS}, 6)) = 'p'"
     return f"""(CASE WHEN {y} IS NOT NULL AND {hh} BETWEEN 1 AND 12 AND {mi} <= 59
       THEN CAST(try_cast(printf('%04d-%02d-%02d', 2000 + {y}, {m}, {d}) AS DATE) AS TIMESTAMP)
@@ -449,6 +449,54 @@ SELECT chat_id, ts_raw, sender, message, occurrence, {_header_ts('ts_raw')} AS t
 GROUP BY chat_id, ts_raw, sender, message, occurrence
 """
 
+REFRESH_CHAT_MONTHS_SQL = f"""
+SELECT chat_id, CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month_num, count(*) AS messages,
+       count(*) FILTER (NOT in_history) AS new_messages, count(DISTINCT sender) FILTER (sender <> 'group_notification') AS senders,
+       CAST(sum(len(regexp_extract_all(message, {TOKEN}))) AS BIGINT) AS words,
+       count(*) FILTER (message = '<Media omitted>') AS media,
+       CAST(sum(len(regexp_extract_all(message, {LINK}, 1))) AS BIGINT) AS links
+FROM ({MERGE_EXPORTS_INTO_HISTORY_SQL}) WHERE ts IS NOT NULL GROUP BY chat_id, year(ts), month(ts)
+"""
+
+REPAIR_MONTH_FIRST_DATES_SQL = f"""
+WITH m AS (SELECT *, {_header_ts('ts_raw')} AS d, {_header_ts('ts_raw', month_first=True)} AS m
+           FROM (SELECT DISTINCT export_id, seq, chat_id, ts_raw, ts, sender, message, loaded_at FROM chat_messages)),
+     e AS (SELECT export_id, bool_or(d IS NULL AND m IS NOT NULL) AND NOT bool_or(m IS NULL AND d IS NOT NULL) AS month_first FROM m GROUP BY export_id)
+SELECT export_id, seq, chat_id, ts_raw, CASE WHEN month_first THEN m ELSE ts END AS ts, sender, message, loaded_at, month_first
+FROM m JOIN e USING (export_id)
+"""
+
+_PLACED = """SELECT chat_id, ts_raw, sender, message, occurrence, row_number() OVER (PARTITION BY export_id, ts_raw ORDER BY seq) AS place FROM """
+
+MERGED_EXPORT_FILES_SQL = f"""
+WITH m AS (SELECT chat_id, ts_raw, sender, message, occurrence, max(place) AS place, {_header_ts('ts_raw')} AS ts
+           FROM ({_PLACED} {_NUMBERED} UNION ALL {_PLACED} {_UPLOAD_KEYS}) GROUP BY chat_id, ts_raw, sender, message, occurrence),
+     n AS (SELECT chat_id, row_number() OVER (PARTITION BY chat_id ORDER BY ts NULLS LAST, ts_raw, place, sender, message, occurrence) AS nr,
+                  string_split(ts_raw || ' - ' || CASE WHEN sender = 'group_notification' THEN '' ELSE sender || ': ' END || message, chr(10)) AS lines FROM m),
+     l AS (SELECT chat_id, nr, unnest(range(len(lines))) AS i, unnest(lines) AS line FROM n)
+SELECT chat_id, row_number() OVER (PARTITION BY chat_id ORDER BY nr, i) AS line_no, line FROM l
+"""
+
+GROUP_MEMBERS_SQL = f"""
+WITH h AS (SELECT chat_id, sender, message, ts, regexp_extract(message, '(?s)^.*? (added|removed) (.*)$', ['act', 'who']) AS n,
+                  sender = 'group_notification' AS notice FROM {_HISTORY}),
+     r AS (SELECT chat_id, ts, notice, CASE WHEN NOT notice THEN 'wrote' WHEN n.act <> '' THEN n.act WHEN suffix(message, ' left') THEN 'left' END AS act,
+                  CASE WHEN NOT notice THEN sender WHEN n.act <> '' THEN n.who WHEN suffix(message, ' left') THEN left(message, length(message) - 5) END AS member FROM h),
+     g AS (SELECT chat_id, member, count(*) FILTER (act = 'wrote') AS messages, max(ts) FILTER (act IN ('wrote', 'added')) AS last_in_ts,
+                  max(ts) FILTER (act IN ('left', 'removed')) AS last_out_ts FROM r WHERE act IS NOT NULL AND (member <> '' OR NOT notice) GROUP BY chat_id, member)
+SELECT *, CASE WHEN last_in_ts IS NULL AND last_out_ts IS NULL THEN NULL WHEN last_out_ts IS NULL THEN true
+               ELSE coalesce(last_in_ts >= last_out_ts, false) END AS in_chat FROM g
+"""
+
+MEMBER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT chat_id, sender, CAST(year(ts) * 12 + month(ts) - 1 AS INT) AS month FROM {_HISTORY} WHERE ts IS NOT NULL AND sender <> 'group_notification'),
+     f AS (SELECT *, min(month) OVER (PARTITION BY chat_id, sender) AS first FROM m),
+     c AS (SELECT first, month - first AS months_since, count(*) AS active FROM f GROUP BY ALL),
+     s AS (SELECT first, active AS cohort_size FROM c WHERE months_since = 0)
+SELECT CAST(first // 12 AS INT) AS year, CAST(first % 12 + 1 AS INT) AS month_num, months_since, cohort_size, active, active / cohort_size AS retention
+FROM c JOIN s USING (first)
+"""
+
 # ---- word cloud -------------------------------------------------------------
 
 
@@ -542,6 +590,11 @@ BY_QUERY = {
     "chat_stats_compat": CHAT_STATS_COMPAT_SQL,
     "upload_delta": UPLOAD_DELTA_SQL,
     "merge_exports_into_history": MERGE_EXPORTS_INTO_HISTORY_SQL,
+    "refresh_chat_months": REFRESH_CHAT_MONTHS_SQL,
+    "repair_month_first_dates": REPAIR_MONTH_FIRST_DATES_SQL,
+    "merged_export_files": MERGED_EXPORT_FILES_SQL,
+    "group_members": GROUP_MEMBERS_SQL,
+    "member_retention": MEMBER_RETENTION_SQL,
     "cloud_terms": CLOUD_TERMS_SQL,
     "cloud_terms_by_sender": CLOUD_TERMS_BY_SENDER_SQL,
     "stream_chat_stats": CHAT_STATS_SQL,

@@ -47,7 +47,7 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
     words = W.message_words(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
     terms = CL.message_terms(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
-    pairs = stage(CL.term_pairs(terms, EXPORT))
+    pairs = stage(CL.term_pairs(stage(terms), EXPORT))
     unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT)
     return {
         "chat_stats": S.chat_stats(_metrics(base), EXPORT),
@@ -72,7 +72,7 @@ def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame,
     words = W.message_words(without_media(people), chat_stop, keep)
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
     terms = CL.message_terms(without_media(people), chat_stop, keep)
-    pairs = stage(CL.term_pairs(terms, EXPORT_SENDER))
+    pairs = stage(CL.term_pairs(stage(terms), EXPORT_SENDER))
     unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER)
     return {
         "chat_stats_by_sender": S.chat_stats(_metrics(people, "sender"), EXPORT_SENDER),

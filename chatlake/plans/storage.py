@@ -47,7 +47,9 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str, exports: Da
     partitions that hold these exports now or held them before: rows of other
     exports in those months are kept, rows of these exports are replaced.
     The combined rows are staged as a separate table first, because a job
-    must not read the partitions it overwrites.
+    must not read the partitions it overwrites. Months left without a row are
+    emptied last, so a run that breaks off loses nothing and the next one
+    completes it.
     """
     if not path_exists(spark, path):
         by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
@@ -55,21 +57,19 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str, exports: Da
     existing = spark.read.parquet(path)
     incoming = (rows if exports is None else exports).select("export_id").distinct()
     old_months = existing.join(incoming, "export_id", "left_semi").select(MONTH)
-    months = old_months.union(rows.select(MONTH)).distinct()
-    kept = existing.join(months, MONTH, "left_semi").join(incoming, "export_id", "left_anti")
-    stage = table_stager(spark, "replace")
-    combined = stage(kept.unionByName(rows.select(*existing.columns)))
-    if old_months.distinct().join(combined.select(MONTH).distinct(), MONTH, "left_anti").head(1):
-        # A partition overwrite leaves months alone that get no row, so the table is written anew.
-        others = existing.join(incoming, "export_id", "left_anti").unionByName(rows.select(*existing.columns))
-        by_month(stage(others)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
-        return
-    (
-        by_month(combined).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    months = months_of(old_months.union(rows.select(MONTH)))
+    kept = read_months(spark, path, months).join(incoming, "export_id", "left_anti")
+    combined = table_stager(spark, "replace")(kept.unionByName(rows.select(*existing.columns)))
+    filled = months_of(combined)
+    overwrite_months(combined, path)
+    for month in set(months) - set(filled):
+        combined.where("false").drop(MONTH).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+
+
+def overwrite_months(rows: DataFrame, path: str) -> None:
+    """Replace the months of table `path` that occur in `rows` (with `ts_month`) by these rows; others stay."""
+    writer = by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> int:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from chatlake.plans import jobs, merge, queries, reports
+from chatlake.plans import dates, jobs, merge, merged_files, queries, reports
 from chatlake.plans.reference_sql import BY_QUERY
 from tests.conftest import duck
 from tests.helpers import norm, rows_of
 
-MODULES = (queries, jobs, merge, reports)
+MODULES = (queries, jobs, merge, reports, dates, merged_files)
 NAMES = sorted(n for n in BY_QUERY if not n.startswith("stream_"))
 
 

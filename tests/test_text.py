@@ -34,6 +34,8 @@ def test_emoji(spark):
     loose = one(spark, lambda m: X.emoji_list(m, qualified=False), "\u2764 \u2764\ufe0f 1\u20e3 1 # \xa9 \U0001f3fd \U0001f602\ufe0f")
     assert loose == ["\u2764", "\u2764\ufe0f", "1\u20e3", "\xa9", "\U0001f3fd", "\U0001f602"]
     assert one(spark, X.emoji_list, "🏳️‍🌈🤦🏻‍♀️©️") == ["🏳️‍🌈", "🤦🏻‍♀️", "©️"]
+    # Unlisted joins count as their parts, and unassigned pairs of flag letters as nothing.
+    assert one(spark, X.emoji_list, "😂\u200d😂 🇽🇽 🇽🇫🇷") == ["😂", "😂", "🇫🇷"]
 
 
 def test_half_even_percent(spark):
