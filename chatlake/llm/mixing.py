@@ -95,7 +95,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: every row of `docs`, all columns kept, as often as the mix takes it."""
-    plan = mix_plan(docs, **options).select(F.struct("source", "rate", "seed").alias("_mix"))
-    joined = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix.source")))
-    copies = F.floor("_mix.rate") + _extra(F.col("_mix.seed"), F.col("_mix.rate") - F.floor("_mix.rate")).cast("long")
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    mixed = _by_source(rows, mix_plan(docs, **options).drop("source_size", "target"))
+    copies = F.floor("rate") + _extra(F.col("seed"), F.col("rate") - F.floor("rate")).cast("long")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

@@ -7,7 +7,7 @@ that share a prefix shingle and fit in size are expanded, their members
 filtered by an exact bound from parity bitmaps, and what is left is verified
 on the texts.
 
-Within a list of candidates only links that join separate parts are verified.
+Within a list of candidates only a tree of the most similar pairs is verified.
 Should one fail, a second pass verifies every candidate pair whose ends are
 still apart, so no link between components is lost.
 """
@@ -101,8 +101,12 @@ def signatures(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
 
 
 def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one list that may be similar enough; one per pair of separate parts unless `every`."""
-    n, docs, part = rows["n"], rows["doc"], rows["part"].copy()
+    """Pairs of one list that may be similar enough: `every` pair of separate parts, or a tree of the most similar ones.
+
+    The tree grows by the pair whose bitmaps differ least (Prim's algorithm).
+    If bitmaps told similarity exactly, its pairs would decide all components.
+    """
+    n, docs, part = rows["n"], rows["doc"], rows["part"]
     size = np.array([len(b) for b in bits])
     folded: dict[int, np.ndarray] = {}
     for width in np.unique(size).tolist():
@@ -110,17 +114,32 @@ def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: b
         for i in np.flatnonzero((size == width) | (size == 2 * width)):
             table[i] = np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8), axis=0)
         folded[width] = table
-    for i in range(len(n) - 1):
-        stop = int(np.searchsorted(n, n[i] * 100 // percent, "right"))
-        apart = i + 1 + np.flatnonzero(part[i + 1 : stop] != part[i])
-        if len(apart):
-            table = folded[int(size[i])]
-            differ = np.bitwise_count(table[apart] ^ table[i]).sum(axis=1, dtype=np.int64)
-            close = apart[differ * (100 + percent) <= (n[apart] + n[i]) * (100 - percent)]
-            if not every:
-                close = close[np.unique(part[close], return_index=True)[1]]
-                part[np.isin(part, part[close])] = part[i]
-            yield from ((int(docs[i]), int(docs[j])) for j in close)
+
+    def differing(i: int, others: np.ndarray) -> np.ndarray:
+        """Share of shingles that the sets `others` and `i` do not have in common, at least; infinite if that is too many."""
+        differ = np.full(len(others), np.inf)
+        for width in {int(size[i]), int(size[i]) // 2} & folded.keys():
+            at = size[others] >= width if width == size[i] else size[others] == width
+            differ[at] = np.bitwise_count(folded[width][others[at]] ^ folded[width][i]).sum(axis=1, dtype=np.int64)
+        both = n[others] + n[i]
+        return np.where(differ * (100 + percent) <= both * (100 - percent), differ / both, np.inf)
+
+    if every:
+        for i in range(len(n) - 1):
+            stop = int(np.searchsorted(n, n[i] * 100 // percent, "right"))
+            apart = i + 1 + np.flatnonzero(part[i + 1 : stop] != part[i])
+            yield from ((int(docs[i]), int(docs[j])) for j in apart[np.isfinite(differing(i, apart))])
+        return
+    left, least, nearest, i = np.arange(1, len(n)), np.full(len(n), np.inf), np.zeros(len(n), int), 0
+    while len(left):
+        fits = left[np.searchsorted(n[left], -(-n[i] * percent // 100)) : np.searchsorted(n[left], n[i] * 100 // percent, "right")]
+        share = differing(i, fits)
+        closer = fits[share < least[fits]]
+        least[closer], nearest[closer] = share[share < least[fits]], i
+        at = int(np.argmin(least[left]))
+        i, left = int(left[at]), np.delete(left, at)
+        if np.isfinite(least[i]):
+            yield int(docs[nearest[i]]), int(docs[i])
 
 
 def bundled(lists: DataFrame) -> DataFrame:
@@ -223,3 +242,22 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     return signed.select("doc_id", "n", "same").join(classes, "same", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
+
+
+def without_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """`docs` (doc_id, text) with one row of each group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by id and text, so rows that share an id but not their
+    text are judged on their own, and of rows that repeat both one stays. Texts
+    without words all stay.
+    """
+    stage = table_stager(docs.sparkSession, "without_near_copies")
+    key = F.xxhash64("doc_id", "text")
+    near = near_copies(docs.select(key.alias("doc_id"), "text"), width, percent).where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id")
+    rows = stage(near.distinct().join(docs.select(key.alias("key"), F.col("doc_id").alias("id")), "key"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("first")
+    copies = stage(rows.join(rows.groupBy("component_id").agg(first), "component_id").groupBy("key", "first").count().where("key != first OR count > 1"))
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", "text", key.alias("key"))
+    single = marked.join(copies, "key", "left_anti")
+    repeated = marked.join(copies.where("key = first"), "key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(repeated).select("row.*")

@@ -220,3 +220,31 @@ def test_near_copies_of_all_sizes_and_limits(spark):
     for percent in (60, 90, 100):
         found = {r.doc_id: r.component_id for r in shingle_join.near_copies(docs, percent=percent).collect()}
         assert found == _linked(rows, percent)
+
+
+def test_copies_go_by_row_not_by_id(spark):
+    """Made-up rows: an id that two texts share, a row that occurs twice, and texts without words."""
+    text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    rows = [(2, text), (1, text), (2, other), (3, "one"), (3, "one"), (None, text), (4, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, key long")
+    kept = shingle_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, text), (2, other), (3, "one"), (4, ""), (4, ""), (5, None)])
+
+
+def test_texts_just_below_the_limit_need_few_comparisons(spark, monkeypatch):
+    """Made-up copies that each change another part of one text are closer to it than to each other."""
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(words), *(" ".join([*words[: 20 * i], *(f"n{i}_{j}" for j in range(60)), *words[20 * i + 60 :]]) for i in range(40))]
+    compared = []
+    verified = shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", lambda pairs, *args: compared.append(pairs.count()) or verified(pairs, *args))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.near_copies(docs, percent=88).collect()} == {0}
+    assert sum(compared) < 3 * len(texts)
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", i, i, i) for i in range(20)], "doc_id long, text string, source string, _copy long, rate long, row long")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and all(r.doc_id == r._copy == r.rate == r.row for r in mixed.collect())
