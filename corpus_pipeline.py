@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    copies = shingle_join.near_copies(docs, width=COPY_WIDTH, percent=COPY_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return shingle_join.without_near_copies(docs, width=COPY_WIDTH, percent=COPY_PERCENT)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
