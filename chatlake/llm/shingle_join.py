@@ -32,12 +32,14 @@ WIDTH, PERCENT = 3, 90
 CELLS, CHUNK = 1 << 20, 1 << 14
 LIST_ROWS = 4096
 #: Bytes of candidate lists that are searched together at most, on average.
-BUNDLE_BYTES = 1 << 25
+BUNDLE_BYTES = 1 << 24
+#: Bytes of text hashed at once. Hashing takes some sixty times as much memory.
+SLICE_TEXT = 1 << 18
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_TEXT):
         words, offsets = hashed_words(batch["text"], lower=True)
         found, bounds = windows(words, offsets, width)
         sets = [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

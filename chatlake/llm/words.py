@@ -47,14 +47,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of text; a longer text comes alone."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `most` bytes of text; a longer text comes alone."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < len(size):
             before = size[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(size, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
