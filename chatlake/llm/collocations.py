@@ -31,13 +31,13 @@ WORDS, LEAST, TOP = 5, 100, 2000
 #: What ends a piece of text; phrases don't go past it.
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 #: Suffixes that a group holds at most, on average.
-GROUP_SUFFIXES = 1 << 22
+GROUP_SUFFIXES = 1 << 21
 #: Cells of first pairs of words, the units that are packed into groups.
 CELLS = 1 << 16
 #: Bits of the filter of frequent pairs at most. A full filter lets more suffixes through, never fewer.
 FILTER_BITS = 1 << 26
 #: Words that a task looks at together.
-BATCH_WORDS = 1 << 21
+BATCH_WORDS = 1 << 20
 _PLACES = [f"w{i}" for i in range(WORDS)]
 _SUFFIX = "grp int, " + ", ".join(f"{p} long" for p in _PLACES) + ", n long"
 
