@@ -103,14 +103,15 @@ def trigram_index(docs: DataFrame, trigrams: set[str]) -> DataFrame:
 
 def rows_to_search(index: DataFrame, queries: dict[str, list[list[set[str]]]]) -> DataFrame:
     """(row, kinds): the rows whose postings satisfy the trigram query of each kind."""
+    columns = ("kind", "parts", "part", "spelling", "size", "trigram")
     terms = [
-        (kind, len(parts), i, j, len(spelling), trigram)
+        F.struct(*(F.lit(v).alias(c) for c, v in zip(columns, (kind, len(parts), i, j, len(spelling), trigram), strict=True)))
         for kind, parts in queries.items()
         for i, part in enumerate(parts)
         for j, spelling in enumerate(part)
         for trigram in sorted(spelling)
     ]
-    terms = index.sparkSession.createDataFrame(terms, "kind string, parts int, part int, spelling int, size int, trigram string")
+    terms = index.sparkSession.range(1).select(F.inline(F.array(*terms)))
     # Dealt by row once, all three steps work where the postings are.
     hits = index.join(terms, "trigram").repartition("row")
     spelled = hits.groupBy("row", "kind", "parts", "part", "spelling", "size").count().where("count >= size")
