@@ -8,11 +8,11 @@ likelihood are dropped, and the one with the largest share is the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from chatlake.llm.sampling import bounded, held_out
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 15
 ROUNDS = 12
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def grams(text: str) -> np.ndarray:

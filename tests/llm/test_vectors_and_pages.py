@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chatlake.llm import archive, vectors
@@ -26,7 +27,8 @@ def _cosines(rows):
     return unit @ unit.T
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [vectors.BLOCK_ROWS, 40])
+def test_near_duplicates_match_brute_force(spark, block_rows):
     rows = made_up()
     linked = _cosines(rows) >= 0.9
     np.fill_diagonal(linked, False)
@@ -34,20 +36,47 @@ def test_near_duplicates_match_brute_force(spark):
     for _ in root:
         root = np.array([min([root[i], *root[linked[i]]]) for i in range(len(root))])
     expected = {(i, int(linked[i].sum()), int(root[i]), bool(root[i] == i)) for i in range(len(root))} | {(i, 0, i, True) for i, *_ in rows[-5:]}
-    assert {tuple(r) for r in vectors.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+    assert {tuple(r) for r in vectors.near_duplicates(spark.createDataFrame(rows, SCHEMA), block_rows=block_rows).collect()} == expected
+
+
+def test_vectors_of_every_length_link_within_it(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 0), (2, [1.0, 0.1, 0.0], 0), (3, [0.0, 0.0, 1.0], 0), (4, [1.0, 0.0], 0), (5, [2.0, 0.0], 0), (6, [1.0], 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)}
+    found = sorted((r.query_id, r.rank, r.vec_id) for r in vectors.nearest(table, F.lit(True)).collect())
+    assert found == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2), (4, 1, 5), (5, 1, 4)]
+
+
+def test_a_cosine_just_below_the_threshold_is_no_link(spark):
+    def at(cosine):
+        return [cosine, math.sqrt(1 - cosine * cosine)]
+
+    rows = [(1, [1.0, 0.0]), (2, at(0.9 - 5e-10)), (3, [1.0, 0.0, 0.0]), (4, [*at(0.9 + 5e-10), 0.0])]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in found} == {1: 0, 2: 0, 3: 1, 4: 1}
 
 
 def test_nearest_reaches_most_true_neighbours(spark):
-    rows = made_up()
+    rows = made_up(2000)
     cosines = _cosines(rows)
     np.fill_diagonal(cosines, -2)
-    found = vectors.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).collect()
-    assert len(found) == 8 * 5
+    # Blocks of 50 rows: every query leaves half of them out on each curve.
+    found = vectors.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, block_rows=50).collect()
+    assert len(found) == 40 * 5
     assert all(abs(cosines[r.query_id, r.vec_id] - r.score) < 1e-12 for r in found)
-    least = {i: np.sort(cosines[i])[-5] for i in range(0, 400, 50)}
+    least = {i: np.sort(cosines[i])[-5] for i in range(0, 2000, 50)}
     assert sum(r.score >= least[r.query_id] - 1e-12 for r in found) >= 0.9 * len(found)
 
 
+def test_equal_vectors_are_found_by_their_smallest_ids(spark):
+    # Two thirds of all rows are copies, more than a window holds.
+    chance = np.random.default_rng(2)
+    rows = [(i, [1.0, 2.0, 3.0] if i % 3 else chance.normal(size=3).tolist(), 0) for i in range(600)]
+    found = vectors.nearest(spark.createDataFrame(rows + rows[:50], SCHEMA), F.col("vec_id").isin(2, 400), block_rows=20).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [*((2, i + 1, v) for i, v in enumerate([1, 4, 5, 7, 8])), *((400, i + 1, v) for i, v in enumerate([1, 2, 4, 5, 7]))]
+    assert len({r.score for r in found}) == 1
+
+
 def test_no_vectors_no_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vectors.near_duplicates(empty).collect() == []
