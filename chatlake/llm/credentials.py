@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.matches import placed
 from chatlake.plans.storage import table_stager
 
 
@@ -42,8 +43,6 @@ RULES = {
 BASE = ("assign", "access", "hex")
 #: Spellings of one literal part at most; a part with more is cut in two.
 SPELLINGS = 16
-#: Matches placed together, see `placed`.
-BLOCK = 64
 
 _SPAN = "array<struct<start:long,rank:int,stop:long,kind:string,base:boolean>>"
 
@@ -119,42 +118,6 @@ def rows_to_search(index: DataFrame, queries: dict[str, list[list[set[str]]]]) -
     return kinds.groupBy("row").agg(F.collect_set("kind").alias("kinds"))
 
 
-def _let(value: Column, use) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def placed(text: Column, pattern: str) -> Column:
-    """All matches of `pattern`: start, stop (exclusive, in code points) and value.
-
-    A running sum of lengths places the matches. It works in blocks, so the
-    time for many matches in one text does not grow with their square.
-    """
-    long, span = F.lit(0).cast("long"), "array<struct<start:long,stop:long,value:string>>"
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(F.length(gap).cast("long").alias("gap"), value.alias("value")))
-    steps = F.filter(steps, lambda s: s["value"].isNotNull())
-
-    def spans(at: Column, found: Column) -> Column:
-        return F.struct(at.alias("at"), found.alias("found"))
-
-    def place(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        stop = start + F.length(step["value"])
-        return spans(stop, F.concat(done["found"], F.array(F.struct(start.alias("start"), stop.alias("stop"), step["value"].alias("value")))))
-
-    def block(steps: Column, first: Column) -> Column:
-        return F.aggregate(F.slice(steps, first + 1, F.lit(BLOCK)), spans(long, F.array().cast(span)), place)
-
-    def moved(done: Column, block: Column) -> Column:
-        here = F.transform(block["found"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["stop"] + done["at"]).alias("stop"), s["value"].alias("value")))
-        return spans(done["at"] + block["at"], F.concat(done["blocks"], F.array(here))).cast(f"struct<at:long,blocks:array<{span}>>")
-
-    blocks = _let(steps, lambda s: F.transform(F.sequence(F.lit(0), F.greatest(F.size(s) - 1, F.lit(0)), F.lit(BLOCK)), lambda first: block(s, first)))
-    empty = F.struct(long.alias("at"), F.array().cast(f"array<{span}>").alias("blocks"))
-    return F.flatten(F.aggregate(blocks, empty, moved, lambda done: done["blocks"]))
-
-
 def _secrets(text: Column, kind: str, rank: int) -> Column:
     rule = RULES[kind]
     found = placed(text, rule.pattern)

@@ -17,6 +17,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.matches import placed
+
 #: Possessive parts keep long texts from deep recursion; `\\G` lets a match begin where the last one ended.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -64,17 +66,6 @@ def _worth_judging(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, kind: str) -> Column:
     """All candidates of one kind with their places, votes and features."""
-    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    pieces = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(matches))
-    pairs = F.zip_with(pieces, matches, lambda piece, value: F.struct(F.length(piece).cast("long").alias("gap"), F.substring(piece, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"), value.alias("value")))
-    empty = F.array().cast("array<struct<start:long,stop:long,before:string,value:string>>")
-
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        stop = start + F.length(pair["value"])
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), stop.alias("stop"), pair["before"].alias("before"), pair["value"].alias("value")))).alias("spans"))
-
-    placed = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), place, lambda done: done["spans"])
     rank = list(PATTERNS).index(kind)
 
     def judged(span: Column) -> Column:
@@ -90,7 +81,7 @@ def _spans(text: Column, kind: str) -> Column:
             F.concat_ws(" ", F.lit(kind), F.least(F.length(value), F.lit(64)).cast("string"), F.substring(value, 1, 1), context.cast("string")).alias("form"),
         )
 
-    found = F.transform(F.filter(placed, lambda s: _valid(kind, s["value"]) | _worth_judging(kind, s["value"])), judged)
+    found = F.transform(F.filter(placed(text, PATTERNS[kind], CONTEXT_CHARS), lambda s: _valid(kind, s["value"]) | _worth_judging(kind, s["value"])), judged)
     return F.when(text.rlike(_SIGNS[kind]), found).otherwise(F.array().cast("array<struct<start:long,rank:int,stop:long,kind:string,base:boolean,votes:string,form:string>>"))
 
 
