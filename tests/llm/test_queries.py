@@ -1,6 +1,7 @@
-"""Digests of the secrets in stored documents, against plain regular expressions."""
+"""Digests of the secrets and personal data in stored documents, against plain regular expressions."""
 
 import hashlib
+import re
 
 from chatlake.llm import credentials, queries
 from tests.llm.test_credentials import plain
@@ -20,3 +21,33 @@ def test_secrets_of_stored_documents(spark, data_dir):
         assert [row[f"n_{k}"] for k in credentials.BASE] == [sum(s[3] == k for s in base) for k in credentials.BASE]
         some += bool(base)
     assert some
+
+
+def _digits(value: str) -> list[int]:
+    return [int(c) for c in value if c in "0123456789"]
+
+
+def _card(value: str) -> bool:
+    digits = _digits(value)[::-1]
+    return 12 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: all(int(part) <= 255 for part in value.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", _card),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15),
+}
+
+
+def test_personal_data_of_stored_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    some = 0
+    for row in queries.personal_data(spark, folder).collect():
+        found = [(m.start(), i, m.end(), kind) for i, (kind, (pattern, valid)) in enumerate(PERSONAL.items()) for m in re.finditer(pattern, texts[row.doc_id]) if valid(m[0])]
+        base = [f"{kind}:{start}:{stop}" for start, _, stop, kind in sorted(found)]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(row.spans.split(",")) and [row[f"n_{k}"] for k in PERSONAL] == [sum(f[3] == k for f in found) for k in PERSONAL]
+        some += bool(base)
+    assert some
