@@ -28,6 +28,7 @@ BUNDLE_BYTES = 1 << 28
 LEAST_SHARED_BYTES = 100
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, frame_start long, frame_bytes long, offset long, length long"
+RECORDS = "page_id long, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
 
 
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
@@ -174,6 +175,28 @@ def _indexed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=[c.split()[0] for c in INDEX.split(", ")])
 
 
+def _row(data: bytes, offset: int, bundle: str) -> tuple[tuple, int]:
+    """The record at `offset` as a row of `RECORDS`, and where it ends."""
+    headers, payload = parse(data, offset)
+    stop = data.index(b"\r\n\r\n", offset) + 8 + len(payload)
+    digest, page, first = (headers.get(k, "") for k in ("WARC-Payload-Digest", "WARC-Record-ID", "WARC-Refers-To"))
+    digest, kind = digest.removeprefix("sha256:"), headers["WARC-Type"]
+    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
+        raise ValueError(f"damaged record {page} in {bundle}")
+    return (_page(page), kind, _page(first), digest, int(headers["X-Payload-Length"]), payload if kind == "response" else None), stop
+
+
+def _records(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=[c.split()[0] for c in RECORDS.split(", ")])
+
+
+def _unpacked(storage: fs.FileSystem, path: str, start: int, size: int) -> bytes:
+    with storage.open_input_file(path) as file:
+        file.seek(start)
+        return zstandard.ZstdDecompressor().decompress(file.read(size))
+
+
 def read(spark, folder: str) -> DataFrame:
     """All records of an archive: page_id, record_type, refers_to, digest, payload_bytes and payload.
 
@@ -189,19 +212,43 @@ def read(spark, folder: str) -> DataFrame:
             for name, frame in zip(batch["bundle"].to_pylist(), batch["frame"].to_pylist(), strict=True):
                 with storage.open_input_file(f"{inner}/{name}") as file:
                     start, size = frames_of(file)[frame]
-                    file.seek(start)
-                    data = zstandard.ZstdDecompressor().decompress(file.read(size))
-                rows, at = [], 0
+                data, rows, at = _unpacked(storage, f"{inner}/{name}", start, size), [], 0
                 while at < len(data):
-                    headers, payload = parse(data, at)
-                    at = data.index(b"\r\n\r\n", at) + 8 + len(payload)
-                    digest, page, first = (headers.get(k, "") for k in ("WARC-Payload-Digest", "WARC-Record-ID", "WARC-Refers-To"))
-                    digest, kind = digest.removeprefix("sha256:"), headers["WARC-Type"]
-                    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged record {page} in {name}")
-                    rows.append((_page(page), kind, _page(first), digest, int(headers["X-Payload-Length"]), payload if kind == "response" else None))
-                kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["page_id", "record_type", "refers_to", "digest", "payload_bytes", "payload"])
+                    row, at = _row(data, at, name)
+                    rows.append(row)
+                yield _records(rows)
 
     frames = spark.read.parquet(f"{folder}/index").select("bundle", "frame").distinct()
-    return frames.mapInArrow(unpack, "page_id long, record_type string, refers_to long, digest string, payload_bytes long, payload binary")
+    return frames.mapInArrow(unpack, RECORDS)
+
+
+def fetch(pages: DataFrame, folder: str) -> DataFrame:
+    """The archived records of `pages` (page_id), with the columns of `read` and whole payloads.
+
+    The index gives each record's frame and its offset within the frame, so
+    only frames that hold a wanted record are read, each once a task. A revisit
+    comes with the payload of the response it refers to. Pages that are not in
+    the archive have no row, repeated and null ids in `pages` count once or not at all.
+    """
+    bundles = f"{folder}/bundles"
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, inner = _storage(bundles)
+        held, data = None, b""
+        for batch in batches:
+            for name, start, size, offset in zip(*(batch[c].to_pylist() for c in ("bundle", "frame_start", "frame_bytes", "offset")), strict=True):
+                if held != (name, start):
+                    held, data = (name, start), _unpacked(storage, f"{inner}/{name}", start, size)
+                yield _records([_row(data, offset, name)[0]])
+
+    def found(ids: DataFrame) -> DataFrame:
+        places = index.join(ids.distinct(), "page_id", "left_semi").repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+        return places.mapInArrow(pick, RECORDS)
+
+    index = pages.sparkSession.read.parquet(f"{folder}/index")
+    records = found(pages.select("page_id"))
+    # Rows that repeat an id are all responses with their own payload; the digest tells which one is meant.
+    payloads = found(records.select(F.col("refers_to").alias("page_id")).where("page_id is not null"))
+    payloads = payloads.where("payload is not null").groupBy(F.col("page_id").alias("refers_to"), "digest").agg(F.first("payload").alias("shared"))
+    whole = records.join(payloads, ["refers_to", "digest"], "left").withColumn("payload", F.coalesce("payload", "shared"))
+    return whole.select(*(c.split()[0] for c in RECORDS.split(", ")))

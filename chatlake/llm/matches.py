@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Matches placed together, see `placed`.
+#: Matches handled together where each depends on those before it, see `placed`.
 BLOCK = 64
 
 
-def _let(value: Column, use) -> Column:
+def let(value: Column, use) -> Column:
     """`use(value)`, with `value` computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
@@ -50,6 +50,6 @@ def placed(text: Column, pattern: str, context: int = 0) -> Column:
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.filter(F.zip_with(F.split(text, pattern, -1), matches, step), lambda s: s["value"].isNotNull())
-    blocks = _let(steps, lambda s: F.transform(F.sequence(F.lit(0), F.greatest(F.size(s) - 1, F.lit(0)), F.lit(BLOCK)), lambda first: block(s, first)))
+    blocks = let(steps, lambda s: F.transform(F.sequence(F.lit(0), F.greatest(F.size(s) - 1, F.lit(0)), F.lit(BLOCK)), lambda first: block(s, first)))
     empty = F.struct(long.alias("at"), F.array().cast(f"array<{span}>").alias("blocks"))
     return F.flatten(F.aggregate(blocks, empty, moved, lambda done: done["blocks"]))

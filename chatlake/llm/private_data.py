@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.matches import placed
+from chatlake.llm.matches import BLOCK, let, placed
 
 #: Possessive parts keep long texts from deep recursion; `\\G` lets a match begin where the last one ended.
 PATTERNS = {
@@ -152,29 +152,45 @@ def with_spans(docs: DataFrame, model: dict[str, float], text: str = "text") ->
     return docs.withColumn("spans", found)
 
 
-def redacted(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
-    """`docs` with every span of personal data in column `text` replaced by its kind, as in `<EMAIL>`.
+def _masked(text: Column, spans: Column) -> Column:
+    """`text` with each run of overlapping `spans` replaced by the kind of its first.
 
-    Spans that overlap are replaced as one, by the kind of the first. All columns are kept.
+    A span is masked from the furthest stop before it. These stops, and the
+    text between them, are taken a block of spans at a time, so the time for
+    many spans in one long text does not grow with their square.
     """
-    none = F.array().cast("array<struct<start:long,stop:long,kind:string>>")
+    none = F.lit(0).cast("long")
+
+    def cut(value: Column, start: Column, stop: Column) -> Column:
+        return F.substring(value, start.cast("int") + 1, (stop - start).cast("int"))
+
+    def mask(block: Column, start: Column) -> Column:
+        """The text from `start`, the furthest stop so far, to the furthest stop of `block`."""
+
+        def step(done: Column, s: Column, part: Column) -> Column:
+            piece = F.concat(cut(part, done["at"] - start, s["start"] - start), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["out"], F.when(s["start"] >= done["at"], piece).otherwise("")).alias("out"))
 
-    def span(start: Column, stop: Column, kind: Column) -> Column:
-        return F.array(F.struct(start.alias("start"), stop.alias("stop"), kind.alias("kind")))
+        first = F.struct(start.alias("at"), F.lit("").alias("out"))
+        return let(cut(text, start, block["stop"]), lambda part: F.aggregate(block["spans"], first, lambda done, s: step(done, s, part), lambda done: done["out"]))
 
-    def joined(done: Column, s: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), span(last["start"], s["stop"], last["kind"]))
-        apart = s["start"] >= F.coalesce(last["stop"], F.lit(0))
-        return F.when(apart, F.concat(done, span(s["start"], s["stop"], s["kind"]))).when(s["stop"] > last["stop"], longer).otherwise(done)
+    def block(first: Column) -> Column:
+        part = F.slice(spans, first + 1, F.lit(BLOCK))
+        return F.struct(part.alias("spans"), F.array_max(F.transform(part, lambda s: s["stop"])).alias("stop"))
 
-    column = F.col(f"`{text}`")
-    marked = with_spans(docs.select(F.struct("*").alias("row"), column.alias("text")), model).withColumn("spans", F.aggregate("spans", none, joined))
+    def all_masked(blocks: Column) -> Column:
+        stops = F.aggregate(blocks, F.array(none), lambda done, b: F.concat(done, F.array(F.greatest(F.element_at(done, -1), b["stop"]))))
+        return let(stops, lambda at: F.concat(F.array_join(F.transform(blocks, lambda b, i: mask(b, F.get(at, i))), ""), cut(text, F.element_at(at, -1), F.length(text))))
 
-    def before(i: Column) -> Column:
-        return F.when(i == 0, F.lit(0)).otherwise(F.get("spans", i - 1)["stop"]).cast("int")
+    firsts = F.sequence(F.lit(0), F.size(spans) - 1, F.lit(BLOCK))
+    return F.when(F.size(spans) > 0, let(F.transform(firsts, block), all_masked)).otherwise(text)
 
-    pieces = F.transform("spans", lambda s, i: F.concat(F.substring(F.col("text"), before(i) + 1, s["start"].cast("int") - before(i)), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-    tail = F.substring(F.col("text"), F.element_at("spans", -1)["stop"].cast("int") + 1, F.length("text"))
-    clean = F.when(F.size("spans") > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(F.col("text"))
+
+def redacted(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
+    """`docs` with every span of personal data in column `text` replaced by its kind, as in `<EMAIL>`.
+
+    Spans that overlap are replaced as one, by the kind of the first. All columns are kept.
+    """
+    marked = with_spans(docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text")), model)
+    clean = _masked(F.col("text"), F.col("spans"))
     return marked.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -141,6 +141,15 @@ def test_overlapping_personal_data_is_masked_whole(spark):
     assert masked == ["call <PHONE> now", "<PHONE>, <EMAIL>", "ip <EMAIL>"]
 
 
+def test_masking_many_spans_of_one_text(spark):
+    # Made-up addresses and numbers; every third pair overlaps, so that masks also join across blocks of spans.
+    parts = [f"+1 202 555 {i:04}info@example.com" if i % 3 else f"ü a{i}@example.org" for i in range(1000)]
+    masked = ["<PHONE>" if i % 3 else "ü <EMAIL>" for i in range(1000)]
+    df = spark.createDataFrame([(1, " ; ".join(parts) + " end"), (2, " ; ".join(parts[:64]))], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in private_data.redacted(df, {}).collect()}
+    assert found == {1: " ; ".join(masked) + " end", 2: " ; ".join(masked[:64])}
+
+
 def test_votes_outweigh_a_poor_labeler():
     belief = private_data.reliabilities({"111": 90, "110": 10, "000": 90, "001": 10})
     assert belief["111"] > 0.9 > belief["000"] and belief["110"] > 0.5 > belief["001"]

@@ -100,3 +100,14 @@ def test_archive_round_trip(spark, tmp_path):
         again = html == long and page != 1
         expected.append((page, "revisit" if again else "response", 1 if again else None, hashlib.sha256(data).hexdigest(), len(data), None if again else bytearray(data)))
     assert found == sorted(expected, key=repr)
+
+
+def test_single_records_are_fetched_by_page(spark, tmp_path, monkeypatch):
+    long = "<p>é</p>" * 40
+    # Frames of a few records, so that most of the archive is left unread.
+    monkeypatch.setattr(archive, "FRAME_BYTES", 2000)
+    rows = [(i, "http://example.com", f"{i} {long}") for i in range(50)] + [(60, "u", f"7 {long}"), (61, "u", None), (61, "u", "twice"), (None, "u", "no id")]
+    archive.write(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "pages"))
+    wanted = spark.createDataFrame([(3,), (60,), (60,), (61,), (999,), (None,)], "page_id long")
+    found = {(r.page_id, r.record_type, r.refers_to, bytes(r.payload).decode()) for r in archive.fetch(wanted, str(tmp_path / "pages")).collect()}
+    assert found == {(3, "response", None, f"3 {long}"), (60, "revisit", 7, f"7 {long}"), (61, "response", None, ""), (61, "response", None, "twice")}
