@@ -6,6 +6,8 @@ shuffle carries sketches instead of rows and no key concentrates work.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,49 +48,28 @@ def approx_message_length_quantiles(chat_messages: DataFrame) -> DataFrame:
     )
 
 
-# Counters kept per task by the frequent-words summary: estimates undercount by
-# at most (words seen) / (SUMMARY_COUNTERS + 1).
-SUMMARY_COUNTERS = 20_000
+# Words a frequent-words sketch tracks; estimates are off by at most 3.5 / TRACKED_WORDS of all words.
+TRACKED_WORDS = 100_000
+# Sketches of the scan's tasks are first merged in so many groups.
+MERGE_GROUPS = 32
 
 
-def _frequent_words_summary(k: int):
-    """Per-task Misra-Gries summary, updated one Arrow batch at a time.
+def approx_top_words(words: DataFrame, report: float = 0.00095, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Store-wide frequent words from sketches of bounded size.
 
-    Batch counts are added to at most k counters; when more than k remain,
-    all are lowered by the (k+1)-th largest and non-positive ones dropped
-    (the mergeable form of the algorithm). Memory stays at k counters plus one
-    batch. A last row with a null word carries the task's word total.
-    """
-    import pandas as pd
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            counts = counts.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                floor = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > floor] - floor
-        out = pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [seen]})], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_words(words: DataFrame, report: float = 0.00095, k: int = SUMMARY_COUNTERS) -> DataFrame:
-    """Store-wide frequent words from bounded per-task summaries.
-
-    Each task summarises its words in at most k counters; the summaries are
-    summed per word (at most k rows per task cross the exchange). A summed
-    estimate undercounts by at most N / (k + 1), where N is the number of
-    words; words whose estimate reaches `report` x N are returned. With the
-    defaults every word above 0.1% of N is returned, none below 0.05%, and
-    estimates are within 0.005% of N.
+    Each task keeps one sketch of its words, and only sketches are shuffled. An
+    estimate is within 3.5 / `tracked` x N of the true count, where N is the
+    number of words; words whose estimate reaches `report` x N are returned.
+    With the defaults every word above 0.1% of N is returned, none below 0.05%,
+    and estimates are within 0.0035% of N.
     """
-    summary = words.select("word").mapInPandas(_frequent_words_summary(k), "word string, est long")
-    merged = summary.groupBy("word").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("word").isNull()).select(F.sum("est")).scalar()
-    return merged.where(F.col("word").isNotNull() & (F.col("est") >= total * F.lit(report))).select(
-        "word", F.col("est").cast("double").alias("est_count")
+    error = 3.5 / tracked
+    most = min(tracked, math.ceil(1 / max(report - error, 1 / tracked)))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {tracked})")
+    parts = words.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(sketch.alias("sketch"), F.count("word").alias("n"))
+    # Grouping by a constant gives no row for no words, where a sketch of nothing would fail.
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    top = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
+    return top.where(F.col("top.count") >= F.col("n") * F.lit(report)).select(
+        F.col("top.item").alias("word"), F.col("top.count").cast("double").alias("est_count")
     )

@@ -67,16 +67,22 @@ def test_top_words(spark, folder):
     assert all(exact[w] >= 0.0005 * total and abs(got[w] - exact[w]) <= 0.0001 * total for w in got)
 
 
-def test_summary_error_bound_with_few_counters(spark, folder):
+def test_error_bound_of_a_small_sketch(spark, folder):
     from chatlake.operators import approx as AP
     from chatlake.operators import words as W
 
     words = W.message_words(q._word_messages(spark, folder), q._chat_stop(spark, folder), ["export_id", "seq"])
     exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
     total = sum(exact.values())
-    k = 50
-    got = {r.word: r.est_count for r in AP.approx_top_words(words, report=0.0, k=k).collect()}
-    bound = total / (k + 1)
-    assert all(exact[w] - bound <= est <= exact[w] for w, est in got.items())
+    tracked = 200
+    got = {r.word: r.est_count for r in AP.approx_top_words(words, report=0.0, tracked=tracked).collect()}
+    bound = 3.5 * total / tracked
+    assert all(abs(exact[w] - est) <= bound for w, est in got.items())
     assert {w for w, c in exact.items() if c > bound} <= got.keys()
     assert len(got) < len(exact)
+
+
+def test_no_words_no_frequent_words(spark):
+    from chatlake.operators import approx as AP
+
+    assert AP.approx_top_words(spark.createDataFrame([], "word string")).collect() == []
