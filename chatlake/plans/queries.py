@@ -249,7 +249,7 @@ def _cloud(spark, folder, by):
     """(unigrams, collocations) of the word clouds, from stored tables of terms and pairs."""
     stage = table_stager(spark, "cloud")
     pairs = stage(CL.term_pairs(stage(_terms(spark, folder, [*by, "seq"])), by))
-    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by)
+    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, stage=stage)
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:

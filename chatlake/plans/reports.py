@@ -2,7 +2,8 @@
 
 The de-duplicated messages are stored once as a parquet table in shared
 storage, and all result tables are computed from that copy, so the stored table is read and
-de-duplicated once instead of once per analysis. Each result is written as
+de-duplicated once instead of once per analysis. One count per export, sender and
+minute feeds all tables over time and the sender rankings. Each result is written as
 its own parquet table; the returned rows list each table and its row count as
 read back from storage.
 """
@@ -42,19 +43,20 @@ def _metrics(base: DataFrame, *keep) -> DataFrame:
 
 def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame, stage) -> dict[str, DataFrame]:
     """The whole-chat report of every export, from de-duplicated messages."""
-    counts = S.sender_counts(base)
+    minutes = stage(A.minute_counts(base, EXPORT_SENDER))
+    counts = S.sender_counts(minutes, n="n")
     words = W.message_words(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     emoji = E.emoji_counts(E.extract_emoji(base), EXPORT)
     terms = CL.message_terms(without_media(without_notifications(base)), chat_stop, ["export_id", "seq"])
     pairs = stage(CL.term_pairs(stage(terms), EXPORT))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT)
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT, stage=stage)
     return {
         "chat_stats": S.chat_stats(_metrics(base), EXPORT),
-        "monthly_timeline": A.monthly_timeline(base, EXPORT),
-        "daily_timeline": A.daily_timeline(base, EXPORT),
-        "weekday_activity": A.weekday_activity(base, EXPORT),
-        "month_activity": A.month_activity(base, EXPORT),
-        "activity_heatmap": A.activity_heatmap(base, EXPORT),
+        "monthly_timeline": A.monthly_timeline(minutes, EXPORT, "n"),
+        "daily_timeline": A.daily_timeline(minutes, EXPORT, "n"),
+        "weekday_activity": A.weekday_activity(minutes, EXPORT, "n"),
+        "month_activity": A.month_activity(minutes, EXPORT, "n"),
+        "activity_heatmap": A.activity_heatmap(minutes, EXPORT, "n"),
         "top_senders": S.top_senders(counts),
         "sender_share": S.sender_share(counts),
         "top_words": W.top_words(words, EXPORT),
@@ -67,19 +69,20 @@ def whole_chat_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFra
 def sender_tables(base: DataFrame, chat_stop: DataFrame, cloud_stop: DataFrame, stage) -> dict[str, DataFrame]:
     """The per-sender report of every sender of every export (no sender rankings)."""
     people = without_notifications(base)
+    minutes = stage(A.minute_counts(people, EXPORT_SENDER))
     keep = ["export_id", "sender", "seq"]
     words = W.message_words(without_media(people), chat_stop, keep)
     emoji = E.emoji_counts(E.extract_emoji(people, keep), EXPORT_SENDER)
     terms = CL.message_terms(without_media(people), chat_stop, keep)
     pairs = stage(CL.term_pairs(stage(terms), EXPORT_SENDER))
-    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER)
+    unigrams, colloc = CL.cloud_model(pairs, cloud_stop, EXPORT_SENDER, stage=stage)
     return {
         "chat_stats_by_sender": S.chat_stats(_metrics(people, "sender"), EXPORT_SENDER),
-        "monthly_timeline_by_sender": A.monthly_timeline(people, EXPORT_SENDER),
-        "daily_timeline_by_sender": A.daily_timeline(people, EXPORT_SENDER),
-        "weekday_activity_by_sender": A.weekday_activity(people, EXPORT_SENDER),
-        "month_activity_by_sender": A.month_activity(people, EXPORT_SENDER),
-        "activity_heatmap_by_sender": A.activity_heatmap(people, EXPORT_SENDER),
+        "monthly_timeline_by_sender": A.monthly_timeline(minutes, EXPORT_SENDER, "n"),
+        "daily_timeline_by_sender": A.daily_timeline(minutes, EXPORT_SENDER, "n"),
+        "weekday_activity_by_sender": A.weekday_activity(minutes, EXPORT_SENDER, "n"),
+        "month_activity_by_sender": A.month_activity(minutes, EXPORT_SENDER, "n"),
+        "activity_heatmap_by_sender": A.activity_heatmap(minutes, EXPORT_SENDER, "n"),
         "top_words_by_sender": W.top_words(words, EXPORT_SENDER),
         "emoji_counts_by_sender": emoji,
         "top_emoji_share_by_sender": E.top_emoji_share(emoji, EXPORT_SENDER),

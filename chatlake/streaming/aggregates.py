@@ -2,7 +2,8 @@
 
 Each batch stores what its messages add (a few numbers or the emoji, not the
 text) and then recomputes the exports it touched from all their stored
-messages. Copies of a message (same export_id and seq) therefore count once
+messages. They are stored in `PARTS` parts by export, so a batch reads only the
+parts that hold its exports, however many batches came before. Copies of a message (same export_id and seq) therefore count once
 however far apart they arrive, and exports may land in any order. Both tables
 are written per batch id and nothing is changed in place, so a batch replayed
 after a crash replaces just its own rows.
@@ -21,15 +22,22 @@ from chatlake.operators.entities import emoji_counts as count_emoji
 from chatlake.streaming.sources import message_stream, run_available
 
 
+#: Parts of the stored messages; an export lies in one of them.
+PARTS = 256
+
+
 def _run(messages: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
     """Keep `summarise` of the distinct `messages` (export_id, seq, ...) current under `path`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/messages/batch_id={batch_id}")
-        stored = batch.sparkSession.read.parquet(f"{path}/messages").where(F.col("batch_id") <= batch_id)
+        spark, added = batch.sparkSession, f"{path}/messages/batch_id={batch_id}"
+        parted = batch.withColumn("part", F.pmod(F.xxhash64("export_id"), F.lit(PARTS)).cast("int"))
+        parted.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(added)
+        parts = [row["part"] for row in spark.read.schema("part int").parquet(added).distinct().collect()]
+        stored = spark.read.parquet(f"{path}/messages").where((F.col("batch_id") <= batch_id) & F.col("part").isin(parts))
         touched = stored.where(F.col("batch_id") == batch_id).select(F.col("export_id").alias("touched")).distinct()
         rows = stored.join(touched, F.col("export_id").eqNullSafe(F.col("touched")), "left_semi")
-        rows = rows.drop("batch_id").dropDuplicates(["export_id", "seq"])
+        rows = rows.drop("batch_id", "part").dropDuplicates(["export_id", "seq"])
         summarise(rows).write.mode("overwrite").parquet(f"{path}/results/batch_id={batch_id}")
 
     run_available(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.text import half_even_percent
 from chatlake.operators import parse as PA
+from chatlake.operators import words as W
+from chatlake.operators.common import stored_messages
 from chatlake.plans import jobs, merge, queries as q, reports
 from chatlake.plans.merge import create_history_table, merge_uploads, upload_keys
 from chatlake.session import new_run_dir
-from tests.helpers import exports_df
+from tests.helpers import exports_df, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,17 @@ def test_sender_report_counts(spark, folder):
     assert len(got) == 10 and "cloud_weights_by_sender" in got
 
 
+@pytest.mark.parametrize("build", [reports.whole_chat_tables, reports.sender_tables])
+def test_report_tables_equal_the_analyses_of_their_names(spark, folder, build):
+    base = stored_messages(q.messages_table(spark, folder), "sender", "ts", "message")
+    stop = q.stop_table(spark, folder)
+    tables = build(base, W.stop_list(stop, "chat"), W.stop_list(stop, "cloud"), lambda df: df)
+    for name in (n for n in tables if "timeline" in n or "activity" in n or "sender" in n and "by_sender" not in n):
+        alone = getattr(q, name)(spark, folder)
+        assert dict(tables[name].dtypes) == dict(alone.dtypes), name
+        assert rows_of(tables[name].select(alone.columns)) == rows_of(alone), name
+
+
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 

@@ -50,7 +50,7 @@ def test_exports_in_any_order_and_partly_written_batches(spark):
     job()
     # What a batch left behind that stopped halfway: made-up rows that must not count.
     left = spark.createDataFrame([(1, 99, "Nobody")], "export_id long, seq long, sender string")
-    left.write.parquet(f"{run}/result/messages/batch_id=1")
+    left.write.parquet(f"{run}/result/messages/batch_id=1/part=0")
     # An export and a copy that arrive long after newer ones.
     _land(spark, run, _rows(2, range(3), day(2)) + _rows(1, [0, 3, 4], day(20)))
     job()
