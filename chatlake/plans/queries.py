@@ -246,10 +246,9 @@ def _cloud_stop(spark, folder) -> DataFrame:
 
 
 def _cloud(spark, folder, by):
-    """(unigrams, collocations) of the word clouds, from stored tables of terms and pairs."""
-    stage = table_stager(spark, "cloud")
-    pairs = stage(CL.term_pairs(stage(_terms(spark, folder, [*by, "seq"])), by))
-    return CL.cloud_model(pairs, _cloud_stop(spark, folder), by, stage=stage)
+    """(unigrams, collocations) of the word clouds, from one stored table."""
+    msgs = without_media(without_notifications(messages_table(spark, folder)))
+    return CL.word_cloud(msgs, _chat_stop(spark, folder), _cloud_stop(spark, folder), by, table_stager(spark, "cloud"))
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
