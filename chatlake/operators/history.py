@@ -10,6 +10,8 @@ single export.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +26,19 @@ HISTORY_KEY = MESSAGE_KEY + ["occurrence"]
 NOTICE = r"(?s)^.*? (added|removed) (.*)\z"
 
 
-def number_occurrences(rows: DataFrame, export: str = "export_id", order: str = "seq") -> DataFrame:
+def number_occurrences(
+    rows: DataFrame, export: str = "export_id", order: str = "seq", spread: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
     """Add `occurrence`: rank of each message among equal ones of its export.
 
     `dense_rank` gives retried-load copies (same export and seq) the same
     number, so copies need no separate de-duplication. Rows are partitioned by
     the message key, which spreads even the largest chat evenly, and the same
-    partitioning serves the grouping that follows.
+    partitioning serves the grouping that follows. `spread` may name a part of
+    the key that further steps share.
     """
     w = Window.partitionBy(*MESSAGE_KEY, export).orderBy(order)
-    return rows.repartition(*MESSAGE_KEY).withColumn("occurrence", F.dense_rank().over(w).cast("long"))
+    return rows.repartition(*spread).withColumn("occurrence", F.dense_rank().over(w).cast("long"))
 
 
 def chat_history(chat_messages: DataFrame) -> DataFrame:
