@@ -66,12 +66,15 @@ def new_messages(spark: SparkSession, uploads: DataFrame, path: str) -> DataFram
     """The history keys of `uploads` (parsed exports) that the history at `path` lacks, stored.
 
     Only the month partitions the uploads touch are read: ts is the day-first
-    reading of ts_raw on both sides, so a key always lives in one month.
+    reading of ts_raw on both sides, so a key always lives in one month. Of
+    these, only messages of the uploaded chats are compared.
     """
-    keys = ST.with_month(uploads.select(*H.HISTORY_KEY, "ts").distinct())
-    stored = ST.read_months(spark, path, ST.months_of(keys)).select(ST.MONTH, *H.HISTORY_KEY)
+    stage = ST.table_stager(spark, "merge")
+    keys = stage(ST.with_month(uploads.select(*H.HISTORY_KEY, "ts").distinct()))
+    chats = F.broadcast(keys.select("chat_id").distinct())
+    stored = ST.read_months(spark, path, ST.months_of(keys)).select(ST.MONTH, *H.HISTORY_KEY).join(chats, "chat_id", "left_semi")
     new = keys.join(stored, [ST.MONTH, *H.HISTORY_KEY], "left_anti").withColumn("in_history", F.lit(False))
-    return ST.table_stager(spark, "merge")(new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH))
+    return stage(new.select(*H.HISTORY_KEY, "ts", "in_history", ST.MONTH))
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, path: str) -> int:

@@ -1,6 +1,9 @@
 """How the messages of merges and reports are dealt out, so that their text is shuffled seldom."""
 
-from chatlake.plans import merged_files
+from pyspark.sql import functions as F
+
+from chatlake.plans import merge, merged_files
+from chatlake.plans import storage as ST
 
 # Made-up messages: two chats with one export each.
 MESSAGES = [(chat, 10 + chat, i, f"1/2/23, 4:{i % 60:02d} pm", "Ada", f"hello {i}\nthere") for chat in (1, 2) for i in range(80)]
@@ -16,3 +19,14 @@ def test_merged_history_is_shuffled_once(spark):
     lines = merged_files.merged_lines(spark.createDataFrame(MESSAGES, COLUMNS), lambda df: staged.append(df) or df)
     assert plan(staged[0]).count("Exchange hashpartitioning") == 1
     assert lines.count() == 2 * len(MESSAGES)
+
+
+def test_merging_compares_only_uploaded_chats(spark, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr(ST, "table_stager", lambda *_: lambda df: staged.append(df) or df)
+    rows = spark.createDataFrame(MESSAGES, COLUMNS).withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    merge.create_history_table(rows, f"{tmp_path}/history")
+    uploads = rows.where("chat_id = 1").withColumns({"occurrence": F.lit(1).cast("long"), "message": F.when(F.col("seq") > 0, F.col("message")).otherwise("new")})
+    uploads = uploads.withColumn("ts", merge.header_ts("ts_raw"))
+    assert [r.message for r in merge.new_messages(spark, uploads, f"{tmp_path}/history").collect()] == ["new"]
+    assert "LeftSemi" in plan(staged[-1])
