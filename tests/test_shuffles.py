@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from chatlake.plans import merge, merged_files
+from chatlake.plans import merge, merged_files, reports
 from chatlake.plans import storage as ST
+from chatlake.sources.tables import CHAT_MESSAGES_SCHEMA
 
 # Made-up messages: two chats with one export each.
 MESSAGES = [(chat, 10 + chat, i, f"1/2/23, 4:{i % 60:02d} pm", "Ada", f"hello {i}\nthere") for chat in (1, 2) for i in range(80)]
@@ -30,3 +31,15 @@ def test_merging_compares_only_uploaded_chats(spark, tmp_path, monkeypatch):
     uploads = uploads.withColumn("ts", merge.header_ts("ts_raw"))
     assert [r.message for r in merge.new_messages(spark, uploads, f"{tmp_path}/history").collect()] == ["new"]
     assert "LeftSemi" in plan(staged[-1])
+
+
+def test_report_stores_each_export_in_one_place(spark, tmp_path):
+    rows = spark.createDataFrame(MESSAGES, COLUMNS).withColumns({"ts": F.lit(None).cast("timestamp_ntz"), "loaded_at": F.lit(None).cast("timestamp")})
+    rows.select(CHAT_MESSAGES_SCHEMA.names).write.parquet(f"{tmp_path}/chat_messages.parquet")
+    spark.createDataFrame([("the", "chat")], "word string, list_name string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = lambda base, *_: {"files": base.select("export_id", F.input_file_name().alias("file")).distinct()}
+        assert reports._run(spark, str(tmp_path), "report", files).first().rows == 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
