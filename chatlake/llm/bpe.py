@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_CHARS = 1 << 16
-GROUP_CHARS = 1 << 19
+#: Characters whose new words are merged side by side, in arrays far larger than the text.
+GROUP_CHARS = 1 << 17
 CACHED_WORDS = 150_000
 _NO_MERGE = np.int32(2**31 - 1)
 _SPACES = "\t-\r \x85\xa0  -     　"
@@ -235,6 +236,15 @@ class Encoder:
         return [b"".join([b"".join(map(known.__getitem__, part)) if isinstance(part, list) else part for part in parts]) for parts in split]
 
 
+def id_lists(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    """The token ids of each text. They are gathered in one buffer, as a batch has more bytes of ids than of text."""
+    ids, ends = bytearray(), [0]
+    for found in encoder.encode(t.as_py() for t in texts):
+        ids += found
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
 class Decoder:
     """Token ids to text."""
 
@@ -293,10 +303,7 @@ def encoded(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition.value)
-        found = list(encoder.encode(t.as_py() for t in texts))
-        offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return id_lists(_encoder(definition.value), texts)
 
     return df.withColumn(ids, encode(F.col(f"`{text}`")))
 

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -107,6 +109,18 @@ def test_long_words_stream_with_bounded_lookahead():
     assert np.frombuffer(next(encoder.encode([text])), np.int32).tolist() == expected
 
 
+def test_token_ids_of_a_batch_are_held_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    texts = pa.array(["some words that repeat " * 2000] * 400)
+    tracemalloc.start()
+    try:
+        ids = bpe.id_lists(encoder, texts)
+        assert len(ids) == 400 and tracemalloc.get_traced_memory()[1] < 1.5 * ids.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     docs = [(i, "word " * (1 + i % 7), ["a", "b", "c", None][min(i % 9, 3)], None) for i in range(900)]
     df = spark.createDataFrame([*docs, (900, None, "empty", None)], SCHEMA)
