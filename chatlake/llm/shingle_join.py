@@ -8,19 +8,22 @@ filtered by an exact bound from parity bitmaps, and what is left is verified
 on the texts.
 
 Within a list of candidates only a tree of the most similar pairs is verified.
-Should one fail, a second pass verifies every candidate pair whose ends are
-still apart, so no link between components is lost.
+Should one fail, a second pass gathers the documents that may still have a link
+to another component, each with all it may link with, and compares their sets
+where they lie. It returns just the links that connect components, so large
+groups of texts near the limit never become a table of all their pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.llm.components import components
@@ -31,6 +34,8 @@ WIDTH, PERCENT = 3, 90
 #: Cells of the sketch that orders shingles by how often they occur. Its size is fixed.
 CELLS, CHUNK = 1 << 20, 1 << 14
 LIST_ROWS = 4096
+#: Bytes of text that may be linked with each other and are compared together; more are split.
+LIST_TEXT = 1 << 22
 #: Bytes of candidate lists that are searched together at most, on average.
 BUNDLE_BYTES = 1 << 24
 #: Bytes of text hashed at once. Hashing takes some sixty times as much memory.
@@ -102,13 +107,12 @@ def signatures(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> D
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n long, same binary, grp long, prefix array<long>, bits binary")
 
 
-def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one list that may be similar enough: `every` pair of separate parts, or a tree of the most similar ones.
+def _differing(n: np.ndarray, bits: Sequence[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function of a set `i` and an array of others, all given by their sizes `n` and bitmaps.
 
-    The tree grows by the pair whose bitmaps differ least (Prim's algorithm).
-    If bitmaps told similarity exactly, its pairs would decide all components.
+    It tells the share of shingles that `i` and each other set do not have in
+    common, at least; infinite if that is too many.
     """
-    n, docs, part = rows["n"], rows["doc"], rows["part"]
     size = np.array([len(b) for b in bits])
     folded: dict[int, np.ndarray] = {}
     for width in np.unique(size).tolist():
@@ -118,7 +122,6 @@ def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: b
         folded[width] = table
 
     def differing(i: int, others: np.ndarray) -> np.ndarray:
-        """Share of shingles that the sets `others` and `i` do not have in common, at least; infinite if that is too many."""
         differ = np.full(len(others), np.inf)
         for width in {int(size[i]), int(size[i]) // 2} & folded.keys():
             at = size[others] >= width if width == size[i] else size[others] == width
@@ -126,50 +129,142 @@ def _near(rows: dict[str, np.ndarray], bits: list[bytes], percent: int, every: b
         both = n[others] + n[i]
         return np.where(differ * (100 + percent) <= both * (100 - percent), differ / both, np.inf)
 
-    if every:
-        for i in range(len(n) - 1):
-            stop = int(np.searchsorted(n, n[i] * 100 // percent, "right"))
-            apart = i + 1 + np.flatnonzero(part[i + 1 : stop] != part[i])
-            yield from ((int(docs[i]), int(docs[j])) for j in apart[np.isfinite(differing(i, apart))])
-        return
+    return differing
+
+
+def _fitting(n: np.ndarray, i: int, left: np.ndarray, percent: int) -> np.ndarray:
+    """Those of the rows `left`, ascending like their sizes `n`, whose size allows them to be similar to `i`."""
+    return left[np.searchsorted(n[left], -(-n[i] * percent // 100)) : np.searchsorted(n[left], n[i] * 100 // percent, "right")]
+
+
+def _closest(rows: dict[str, np.ndarray], bits: Sequence[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """A tree of the most similar pairs of one list, without those that cannot be similar enough.
+
+    The tree grows by the pair whose bitmaps differ least (Prim's algorithm).
+    If bitmaps told similarity exactly, its pairs would decide all components.
+    """
+    n, differing = rows["n"], _differing(rows["n"], bits, percent)
     left, least, nearest, i = np.arange(1, len(n)), np.full(len(n), np.inf), np.zeros(len(n), int), 0
     while len(left):
-        fits = left[np.searchsorted(n[left], -(-n[i] * percent // 100)) : np.searchsorted(n[left], n[i] * 100 // percent, "right")]
+        fits = _fitting(n, i, left, percent)
         share = differing(i, fits)
         closer = fits[share < least[fits]]
         least[closer], nearest[closer] = share[share < least[fits]], i
         at = int(np.argmin(least[left]))
         i, left = int(left[at]), np.delete(left, at)
         if np.isfinite(least[i]):
-            yield int(docs[nearest[i]]), int(docs[i])
+            yield nearest[i], i
+
 
+def _between_parts(rows: dict[str, np.ndarray], percent: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of one list that connect all rows which `near` pairs of separate parts connect, fewer than there are rows.
 
-def bundled(lists: DataFrame) -> DataFrame:
-    """`lists` (list, n) with the bundle of each list: more for more rows, so that no bundle outgrows a task."""
+    `near` tells which of an array of rows are near a row.
+    """
+    n, part = rows["n"], rows["part"]
+    left, reached = np.arange(len(n)), []
+    while len(left) and (reached or (part[left] != part[left[0]]).any()):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        i = reached.pop()
+        fits = _fitting(n, i, left, percent)
+        fits = fits[part[fits] != part[i]]
+        found = fits[near(i, fits)] if len(fits) else fits
+        if len(found):
+            yield from ((i, j) for j in found)
+            reached.extend(found)
+            left = np.setdiff1d(left, found, assume_unique=True)
+
+
+def _maybe_linked(rows: dict[str, np.ndarray], bits: Sequence[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """`_between_parts` for rows that may be similar enough by their bitmaps."""
+    differing = _differing(rows["n"], bits, percent)
+    return _between_parts(rows, percent, lambda i, others: np.isfinite(differing(i, others)))
+
+
+def _linked(rows: dict[str, np.ndarray], sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """`_between_parts` for rows that are similar enough by their sets."""
+    n, differing = rows["n"], _differing(rows["n"], [_bitmap(s) for s in sets], percent)
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        similar = np.isfinite(differing(i, others))
+        others = others[similar]
+        if len(others):
+            shingles = np.concatenate([sets[j] for j in others])
+            common = sets[i][np.minimum(np.searchsorted(sets[i], shingles), n[i] - 1)] == shingles
+            both = np.add.reduceat(common, np.cumsum(n[others]) - n[others], dtype=np.int64)
+            similar[similar] = 100 * both >= percent * (n[i] + n[others] - both)
+        return similar
+
+    return _between_parts(rows, percent, near)
+
+
+def bundled(lists: DataFrame, size: Column | None = None) -> DataFrame:
+    """`lists` (list, n) with the bundle of each list: more for more rows, so that no bundle outgrows a task.
+
+    `size` tells the bytes of a row, by default those of a row with a bitmap.
+    """
     # A bitmap takes 32 bytes or up to a quarter of the set's size, the other columns 32.
-    size = lists.agg(F.sum(F.greatest(F.lit(32), F.col("n") / 4) + 32)).first()[0] or 0
-    bundles = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUNDLE_BYTES))
+    size = F.greatest(F.lit(32), F.col("n") / 4) + 32 if size is None else size
+    total = lists.agg(F.sum(size)).first()[0] or 0
+    bundles = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / BUNDLE_BYTES))
     return lists.withColumn("bundle", F.pmod("list", F.lit(bundles)))
 
 
-def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs (a, b), a < b, from rows (bundle, list, doc, n, part, bits) of all lists."""
+def _lists_of(slots: Column) -> Column:
+    """The lists that a member `doc` of `list` goes to. With several `slots` it gets one, and slots meet in pairs."""
+    slot = F.pmod(F.xxhash64("doc"), slots)
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), slots - 1), lambda other: F.xxhash64("list", F.least(slot, other), F.greatest(slot, other)))
+    return F.when(slots > 1, meets).otherwise(F.array("list"))
+
+
+def _pairs(columns: dict[str, np.ndarray], values: Sequence, search: Callable[[dict[str, np.ndarray], Sequence], Iterator[tuple[int, int]]]) -> pa.Table:
+    """Distinct pairs (a, b), a < b, that `search` finds among the rows of each list, sorted by size, and their `values`."""
+    order = np.lexsort((columns["doc"], columns["n"], columns["list"]))
+    columns = {c: v[order] for c, v in columns.items()}
+    found = set()
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(columns["list"])) + 1, len(order)]):
+        if stop - start > 1:
+            rows = {c: v[start:stop] for c, v in columns.items()}
+            ends = ((int(rows["doc"][i]), int(rows["doc"][j])) for i, j in search(rows, [values[k] for k in order[start:stop]]))
+            found.update((min(p), max(p)) for p in ends)
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _candidates(lists: DataFrame, percent: int, search: Callable) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that `search` finds in rows (bundle, list, doc, n, part, bits) of all lists."""
 
     def pairs(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("list", "ascending"), ("n", "ascending"), ("doc", "ascending")])
         columns = {c: table[c].to_numpy() for c in ("list", "doc", "n", "part")}
-        bits = table["bits"].to_pylist()
-        cuts = [*np.flatnonzero(np.diff(columns["list"])) + 1, len(bits)]
-        found, start = set(), 0
-        for stop in cuts:
-            if stop - start > 1:
-                found.update((min(p), max(p)) for p in _near({c: v[start:stop] for c, v in columns.items()}, bits[start:stop], percent, every))
-            start = stop
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        return _pairs(columns, table["bits"].to_pylist(), lambda rows, bits: search(rows, bits, percent))
 
     return lists.groupBy("bundle").applyInArrow(lambda t: pairs(t), "a long, b long").where("a != b").distinct()
 
 
+def _missed(near: DataFrame, roots: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the components `roots` (node, root) wherever documents of `docs` are similar enough.
+
+    `near` has pairs (a, b) that connect each document with all it may have a
+    link to. Documents connected by them are compared in one place.
+    """
+    stage = table_stager(docs.sparkSession, "missed")
+
+    def links(table: pa.Table) -> pa.Table:
+        sets = [s for _, found in _sets(table.select(["text"]).combine_chunks().to_batches(), width) for s in found]
+        columns = {c: table[c].to_numpy() for c in ("list", "doc", "part")} | {"n": np.array([len(s) for s in sets])}
+        return _pairs(columns, sets, lambda rows, sets: _linked(rows, sets, percent))
+
+    members = components(near)
+    members = members.union(members.select("root", "root").distinct()).toDF("doc", "list")
+    members = members.join(roots, F.col("doc") == F.col("node"), "left").select("doc", "list", F.coalesce("root", "doc").alias("part"))
+    texts = docs.where("text is not null").select(F.col("doc_id").alias("doc"), "text")
+    rows = stage(texts.join(members, "doc").distinct())
+    slots = rows.groupBy("list").agg(F.ceil(F.sum(F.octet_length("text")) / LIST_TEXT).alias("slots"))
+    lists = rows.join(slots, "list").select(F.explode(_lists_of(F.col("slots"))).alias("list"), "doc", "part", "text")
+    # Hashes take some more bytes than the text they are made of.
+    return bundled(lists, 2 * F.octet_length("text") + 32).groupBy("bundle").applyInArrow(lambda t: links(t), "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough, counted exactly."""
 
@@ -225,21 +320,17 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     groups = first.groupBy("grp").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.count("*").alias("members"))
     own = groups.where("members > 1").select("grp", F.col("grp").alias("list"), F.col("members").alias("rows"))
     lists = _shared_prefixes(groups, percent).union(own)
-    # Long lists are split: each member goes to one slot, and slots meet in pairs.
-    slots = F.ceil(F.col("rows") / LIST_ROWS)
-    slot = F.pmod(F.xxhash64("doc"), slots)
-    meets = F.transform(F.sequence(F.lit(0).cast("long"), slots - 1), lambda other: F.xxhash64("list", F.least(slot, other), F.greatest(slot, other)))
-    lists = lists.join(first.select("grp", "doc", "n", "bits"), "grp")
-    lists = bundled(stage(lists.select(F.explode(F.when(slots > 1, meets).otherwise(F.array("list"))).alias("list"), "doc", "n", "bits")))
+    # Long lists are split.
+    members = lists.join(first.select("grp", "doc", "n", "bits"), "grp")
+    lists = bundled(stage(members.select(F.explode(_lists_of(F.ceil(F.col("rows") / LIST_ROWS))).alias("list"), "doc", "n", "bits")))
 
     # The row number serves as part: to begin with, every document stands alone.
-    tried = stage(_candidates(lists.withColumn("part", F.col("doc")), percent, every=False))
+    tried = stage(_candidates(lists.withColumn("part", F.col("doc")), percent, _closest))
     links = stage(_verified(tried, docs, width, percent))
     roots = components(links)
     if links.count() < tried.count():
         parted = lists.join(roots, F.col("doc") == F.col("node"), "left").select("bundle", "list", "doc", "n", "bits", F.coalesce("root", "doc").alias("part"))
-        missed = stage(_candidates(parted, percent, every=True).join(tried, ["a", "b"], "left_anti"))
-        roots = components(links.union(_verified(missed, docs, width, percent)))
+        roots = components(links.union(_missed(_candidates(parted, percent, _maybe_linked), roots, docs, width, percent)))
     classes = first.join(roots, F.col("doc") == F.col("node"), "left").select("same", F.coalesce("root", "doc").alias("component"))
     return signed.select("doc_id", "n", "same").join(classes, "same", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")

@@ -267,6 +267,30 @@ def test_texts_just_below_the_limit_need_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+@pytest.mark.parametrize("list_text", [1 << 22, 20_000])
+def test_large_groups_just_below_the_limit_are_not_listed_as_pairs(spark, monkeypatch, list_text):
+    """Made-up texts that each change another part of a text not among them; a few have near copies of their own."""
+    words = [f"w{i}" for i in range(1000)]
+    # Two of them share 89.7 % of their shingles.
+    changed = [[*words[:at], *(f"n{at}_{j}" for j in range(25)), *words[at + 25 :]] for at in range(5, 955, 30)]
+    copies = dict(enumerate((3, 8, 8, 30), len(changed)))
+    texts = [" ".join(t) for t in changed] + [" ".join(["new", *changed[i][1:]]) for i in copies.values()]
+    listed = []
+    candidates = shingle_join._candidates
+
+    def counted(*args, **kwargs):
+        found = candidates(*args, **kwargs)
+        listed.append(found.count())
+        return found
+
+    monkeypatch.setattr(shingle_join, "_candidates", counted)
+    monkeypatch.setattr(shingle_join, "LIST_TEXT", list_text, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.near_copies(docs).collect()}
+    assert found == {i: i for i in range(len(changed))} | copies
+    assert len(listed) == 2 and max(listed) < 3 * len(texts)
+
+
 def test_mixing_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame([(i, "a b c", "s", i, i, i) for i in range(20)], "doc_id long, text string, source string, _copy long, rate long, row long")
     mixed = mixing.mix_documents(docs)
