@@ -245,10 +245,10 @@ def _cloud_stop(spark, folder) -> DataFrame:
     return W.stop_list(stop_table(spark, folder), "cloud")
 
 
-def _cloud(spark, folder, by):
-    """(unigrams, collocations) of the word clouds, from one stored table."""
+def _cloud(spark, folder, by, build):
+    """`build`, a word-cloud operator, over the messages of all exports."""
     msgs = without_media(without_notifications(messages_table(spark, folder)))
-    return CL.word_cloud(msgs, _chat_stop(spark, folder), _cloud_stop(spark, folder), by, table_stager(spark, "cloud"))
+    return build(msgs, _chat_stop(spark, folder), _cloud_stop(spark, folder), by, table_stager(spark, "cloud"))
 
 
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,17 +262,17 @@ def cloud_terms_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cloud_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    _, colloc = _cloud(spark, folder, EXPORT)
+    _, colloc = _cloud(spark, folder, EXPORT, CL.word_cloud)
     return colloc.select("export_id", "term", "count", "score")
 
 
 def cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.cloud_weights(*_cloud(spark, folder, EXPORT), EXPORT)
+    return _cloud(spark, folder, EXPORT, CL.drawn_terms)
 
 
 def cloud_weights_by_sender(spark: SparkSession, folder: str) -> DataFrame:
     """The terms and weights of every sender's own word cloud, from that sender's text alone."""
-    return CL.cloud_weights(*_cloud(spark, folder, EXPORT_SENDER), EXPORT_SENDER).select(*EXPORT_SENDER, "term", "count", "weight")
+    return _cloud(spark, folder, EXPORT_SENDER, CL.drawn_terms).select(*EXPORT_SENDER, "term", "count", "weight")
 
 
 def conversation_starters(spark: SparkSession, folder: str) -> DataFrame:
