@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from chatlake.operators import cloud as CL
 from chatlake.plans import merge, merged_files, reports
 from chatlake.plans import storage as ST
 from chatlake.sources.tables import CHAT_MESSAGES_SCHEMA
+from tests.helpers import rows_of
 
 # Made-up messages: two chats with one export each.
 MESSAGES = [(chat, 10 + chat, i, f"1/2/23, 4:{i % 60:02d} pm", "Ada", f"hello {i}\nthere") for chat in (1, 2) for i in range(80)]
@@ -43,3 +45,15 @@ def test_report_stores_each_export_in_one_place(spark, tmp_path):
         assert reports._run(spark, str(tmp_path), "report", files).first().rows == 2
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_terms_are_taken_out_of_each_text_once(spark):
+    # Made-up messages; the second one has no terms, so the first is followed by the third.
+    msgs = spark.createDataFrame([(1, 1, "red"), (1, 2, "12 ..."), (1, 3, "fox"), (1, 4, "")], "export_id long, seq long, message string")
+    none = spark.createDataFrame([], "word string")
+    terms = CL.message_terms(msgs.distinct(), none, ["export_id", "seq"])
+    short = CL.short_group_pairs(terms, none, ["export_id"])
+    blocks = CL.block_pairs(terms.withColumn("block", F.lit(0)), ["export_id"])
+    for pairs in (short, blocks):
+        assert rows_of(pairs.select("term", "next", "n")) == rows_of(spark.createDataFrame([(None, "red", 1), ("red", "fox", 1), ("fox", None, 1)], "term string, next string, n long"))
+        assert pairs._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
