@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from chatlake.operators import cloud as CL
-from chatlake.plans import merge, merged_files, reports
+from chatlake.operators import words as W
+from chatlake.operators.common import stored_messages
+from chatlake.plans import merge, merged_files, queries as q, reports
 from chatlake.plans import storage as ST
 from chatlake.sources.tables import CHAT_MESSAGES_SCHEMA
 from tests.helpers import rows_of
@@ -47,6 +49,30 @@ def test_report_stores_each_export_in_one_place(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_report_tables_share_what_they_read(spark, tmp_path):
+    # Made-up messages: no time, sender or text, a repeated row, and an export without any time.
+    day = "2023-01-0{} 16:0{}:00"
+    odd = [
+        (1, 1, day.format(1, 1), "Ada", "hello \U0001F600"), (1, 1, day.format(1, 1), "Ada", "hello \U0001F600"), (1, 2, day.format(1, 2), "Bob", "\u263A 12"),
+        (1, 3, None, "Ada", "\u263A\uFE0F world"), (1, 4, day.format(2, 1), None, "hello world"), (1, 5, day.format(2, 1), "Bob", None), (1, 6, None, None, None),
+        (1, 7, day.format(2, 1), "Bob", "one"), (2, 1, None, "Eve", ""), (None, 1, day.format(3, 1), "Eve", "hi \U0001F600"),
+    ]
+    rows = spark.createDataFrame(odd, "export_id long, seq long, ts string, sender string, message string")
+    rows = rows.withColumns({"ts": F.col("ts").cast("timestamp_ntz"), "chat_id": F.lit(1).cast("long"), "ts_raw": F.lit(""), "loaded_at": F.lit(None).cast("timestamp")})
+    rows.select(CHAT_MESSAGES_SCHEMA.names).write.parquet(f"{tmp_path}/chat_messages.parquet")
+    spark.createDataFrame([("the", "chat"), ("an", "cloud")], "word string, list_name string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    stored_messages(q.messages_table(spark, str(tmp_path)), "sender", "ts", "message").write.parquet(f"{tmp_path}/base")
+    stop = q.stop_table(spark, str(tmp_path))
+    base = spark.read.parquet(f"{tmp_path}/base")
+    tables = reports.whole_chat_tables(base, W.stop_list(stop, "chat"), W.stop_list(stop, "cloud"), ST.table_stager(spark, "test"))
+    for name, table in tables.items():
+        alone = getattr(q, name)(spark, str(tmp_path))
+        assert rows_of(table.select(alone.columns)) == rows_of(alone), name
+    assert {name for name, table in tables.items() if any("/base/" in f for f in table.inputFiles())} == {"chat_stats", "top_words", "cloud_weights"}
+    read = {name: frozenset(table.inputFiles()) for name, table in tables.items()}
+    assert read["monthly_timeline"] == read["daily_timeline"] == read["weekday_activity"] == read["month_activity"] != read["activity_heatmap"]
+
+
 def test_terms_are_taken_out_of_each_text_once(spark):
     # Made-up messages; the second one has no terms, so the first is followed by the third.
     msgs = spark.createDataFrame([(1, 1, "red"), (1, 2, "12 ..."), (1, 3, "fox"), (1, 4, "")], "export_id long, seq long, message string")
