repair_month_first_dates: read the stored messages less often

Symptom: repair_month_first_dates went through the stored messages nine times and shuffled all texts once more just to leave out the exports it replaces.
Evidence: the profiler, 0.08 GB, before: 16,485,007 rows read, 1,006 JVM CPU seconds a GB, 698 MB shuffled.
Fix: One pass reads each header and finds both the month-first exports and those with wrong times. When exports are replaced, their ids are stored first, so that Spark joins a short list without a shuffle, and one pass tells which months change and which become empty.
Effect: at 1 GB of input CPU 1137 -> 798 s, shuffle 5.48 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.48 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5835 -> 3539 s, shuffle 45.89 -> 33.84 GB, spill 0.00 -> 0.00 GB, read 35.23 -> 34.20 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1017 -> 748 s, shuffle 5.50 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.51 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,14 +12,20 @@ from chatlake.session import new_run_dir
 
 
 def month_first_exports(messages: DataFrame) -> DataFrame:
-    """export_id of the exports whose `ts_raw` are dates with the month first.
+    """(export_id, wrong) of the exports whose `ts_raw` are dates with the month first.
 
     All headers of an export count together: at least one only makes sense
-    month first, such as 3/25/21, and none only day first.
+    month first, such as 3/25/21, and none only day first. `wrong` tells
+    whether the `ts` of any of its messages is not the month-first reading.
     """
-    day, month = header_ts("ts_raw").isNotNull(), header_ts("ts_raw", month_first=True).isNotNull()
-    found = messages.groupBy("export_id").agg(F.bool_or(month & ~day).alias("month_only"), F.bool_or(day & ~month).alias("day_only"))
-    return found.where("month_only AND NOT day_only").select("export_id")
+    # Each header is read both ways once, before anything is counted.
+    read = messages.select("export_id", "ts", header_ts("ts_raw").alias("day_first"), header_ts("ts_raw", month_first=True).alias("month_first"))
+    found = read.groupBy("export_id").agg(
+        F.bool_or(F.expr("month_first IS NOT NULL AND day_first IS NULL")).alias("month_only"),
+        F.bool_or(F.expr("day_first IS NOT NULL AND month_first IS NULL")).alias("day_only"),
+        F.bool_or(F.expr("NOT ts <=> month_first")).alias("wrong"),
+    )
+    return found.where("month_only AND NOT day_only").select("export_id", "wrong")
 
 
 def repair_dates(spark: SparkSession, path: str) -> DataFrame:
@@ -28,15 +34,14 @@ def repair_dates(spark: SparkSession, path: str) -> DataFrame:
     The table is partitioned by month of ts. Messages move to the month they
     belong to. Exports already repaired are not written again.
     """
+    stage = ST.table_stager(spark, "repair")
     stored = spark.read.parquet(path)
-    swapped = ST.table_stager(spark, "repair")(month_first_exports(stored))
-    right = header_ts("ts_raw", month_first=True)
-    rows = stored.join(swapped, "export_id", "left_semi")
-    wrong = rows.where(~F.col("ts").eqNullSafe(right)).select("export_id").distinct()
-    repaired = rows.join(wrong, "export_id", "left_semi").withColumn("ts", right)
+    swapped = stage(month_first_exports(stored))
+    wrong = swapped.where("wrong AND export_id IS NOT NULL").select("export_id")
     if wrong.head(1):
-        ST.replace_exports(spark, ST.table_stager(spark, "repair")(ST.with_month(repaired)), path)
-    return swapped
+        repaired = stored.join(wrong, "export_id", "left_semi").withColumn("ts", header_ts("ts_raw", month_first=True))
+        ST.replace_exports(spark, stage(ST.with_month(repaired)), path)
+    return swapped.select("export_id")
 
 
 def repair_month_first_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,15 +54,18 @@ def replace_exports(spark: SparkSession, rows: DataFrame, path: str, exports: Da
     if not path_exists(spark, path):
         by_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
+    stage = table_stager(spark, "replace")
     existing = spark.read.parquet(path)
-    incoming = (rows if exports is None else exports).select("export_id").distinct()
-    old_months = existing.join(incoming, "export_id", "left_semi").select(MONTH)
-    months = months_of(old_months.union(rows.select(MONTH)))
-    kept = read_months(spark, path, months).join(incoming, "export_id", "left_anti")
-    combined = table_stager(spark, "replace")(kept.unionByName(rows.select(*existing.columns)))
-    filled = months_of(combined)
+    # Stored, so that Spark knows how short the list is and does not shuffle all messages to join it.
+    incoming = stage((rows if exports is None else exports).select("export_id").distinct().withColumn("replaced", F.lit(True)))
+    replaced = F.coalesce("replaced", F.lit(False))
+    held = existing.select("export_id", MONTH).join(incoming, "export_id", "left").groupBy(MONTH)
+    held = held.agg(F.bool_or(replaced).alias("changed"), F.bool_and(replaced).alias("emptied")).where("changed").collect()
+    filled = set(months_of(rows))
+    kept = read_months(spark, path, sorted(filled | {r[MONTH] for r in held})).join(incoming, "export_id", "left_anti")
+    combined = stage(kept.unionByName(rows.select(*existing.columns)))
     overwrite_months(combined, path)
-    for month in set(months) - set(filled):
+    for month in {r[MONTH] for r in held if r.emptied} - filled:
         combined.where("false").drop(MONTH).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
 
 

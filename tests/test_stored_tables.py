@@ -69,6 +69,29 @@ def test_month_first_exports_are_repaired_once(spark, tmp_path):
         files = contents(path)
 
 
+def test_repair_reads_the_messages_once_for_what_it_corrects(spark, tmp_path, monkeypatch):
+    # Made-up headers; some are missing or no times, and some messages belong to no export.
+    headers = [(1, 0, "3/25/21, 8:00 am"), (1, 1, None), (1, 1, None), (1, 2, "soon"), (2, 0, None), (None, 0, "3/25/21, 8:00 am"), (None, 1, "3/4/21, 8:00 am")]
+    messages = spark.createDataFrame(headers, "export_id long, seq long, ts_raw string")
+    path, tables, real = str(tmp_path / "t"), [], ST.table_stager
+    ST.replace_exports(spark, ST.with_month(messages.withColumn("ts", dates.header_ts("ts_raw"))), path)
+
+    def stager(spark, name):
+        stage = real(spark, name)
+        return lambda df: tables.append((name, df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))) or stage(df)
+
+    monkeypatch.setattr(ST, "table_stager", stager)
+    for _ in range(2):
+        assert {r.export_id for r in dates.repair_dates(spark, path).collect()} == {1, None}
+        got = sorted(((r.export_id, r.seq, r.ts and f"{r.ts:%m-%d}", r.ts_month) for r in spark.read.parquet(path).collect()), key=str)
+        assert got == [
+            (1, 0, "03-25", "2021-03"), (1, 1, None, "unknown"), (1, 1, None, "unknown"), (1, 2, None, "unknown"), (2, 0, None, "unknown"),
+            (None, 0, None, "unknown"), (None, 1, "04-03", "2021-04"),
+        ]
+    # The first run finds the exports from the messages, then corrects these messages with the list of exports; the second only looks.
+    assert [count for name, count in tables if name == "repair"] == [1, 2, 1]
+
+
 def test_refresh_counts_only_changed_months_again(spark, tmp_path):
     history, figures = tmp_path / "history", tmp_path / "figures"
     stored = exports_df(spark, ["1/1/20, 8:00 am - Ann: hi\n1/2/20, 8:00 am - Ann: hi\n"])
