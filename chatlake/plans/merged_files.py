@@ -31,11 +31,12 @@ def merged_lines(messages: DataFrame, stage: Callable[[DataFrame], DataFrame] =
     rows = numbered.groupBy(*H.HISTORY_KEY).agg(F.max("place").alias("place")).withColumn("ts", header_ts("ts_raw"))
     start = F.when(is_notification("sender"), F.lit("")).otherwise(F.concat("sender", F.lit(": ")))
     lines = F.split(F.concat("ts_raw", F.lit(" - "), start, "message"), "\n", -1)
-    rows = ST.with_month(stage(rows))
+    # Stored with each message, months and numbers of lines place a chat's months without reading any text again.
+    rows = stage(ST.with_month(rows.withColumn("lines", F.size(lines))))
     # 'unknown' follows all months, as messages without a time follow all others.
     order = ["ts", "ts_raw", "place", "sender", "message", "occurrence"]
-    rows = with_running(rows, ["chat_id"], ST.MONTH, order, last=(F.sum, F.size(lines)))
-    first = F.col("last") - F.size(lines) + 1
+    rows = with_running(rows, ["chat_id"], ST.MONTH, order, last=(F.sum, F.col("lines")))
+    first = F.col("last") - F.col("lines") + 1
     return rows.select("chat_id", first.alias("first"), F.posexplode(lines).alias("at", "line")).select("chat_id", (F.col("first") + F.col("at")).alias("line_no"), "line")
 
 

@@ -26,6 +26,19 @@ def test_merged_history_is_shuffled_once(spark):
     assert lines.count() == 2 * len(MESSAGES)
 
 
+def test_months_are_placed_without_reading_text(spark, tmp_path):
+    # Made-up messages: two months, a message of three lines, one without a time, and one each without sender and text.
+    rows = [
+        (1, 1, 1, "1/2/23, 4:00 pm", "Ada", "a\n\nb"), (1, 1, 2, "1/3/23, 4:00 pm", "group_notification", "Bob left"), (1, 1, 3, "soon", "Ada", ""),
+        (1, 1, 4, "1/2/23, 4:00 pm", None, "c"), (1, 1, 5, "1/2/23, 5:00 pm", "Ada", None), (1, 2, 9, "1/2/23, 4:00 pm", "Ada", "a\n\nb"),
+    ]
+    lines = merged_files.merged_lines(spark.createDataFrame(rows, COLUMNS), ST.table_stager(spark, "test"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["1/2/23, 4:00 pm - Ada: a", "", "b", "1/3/23, 4:00 pm - Bob left", "soon - Ada: "]
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
+    read = [scan.split("\n")[0] for scan in plan(lines).split("ReadSchema: ")[1:]]
+    assert len(read) == 2 and sum("message" in columns for columns in read) == 1
+
+
 def test_merging_compares_only_uploaded_chats(spark, tmp_path, monkeypatch):
     staged = []
     monkeypatch.setattr(ST, "table_stager", lambda *_: lambda df: staged.append(df) or df)
